@@ -351,3 +351,152 @@ def cause_share_by_province(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def sex_balance_by_municipality(spark: SparkSession, landing_dir: str) -> DataFrame:
     return rp.sex_balance_by_municipality(_loaded(spark, landing_dir)["fact_population_municipality"])
+
+
+# ------------------------------------------------------------- landing and full refresh
+
+
+def land_raw_extracts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    L, ws = _landing(spark, landing_dir)
+    return etl.land_raw_extracts(spark, L, ws)
+
+
+def refresh_end_to_end(spark: SparkSession, landing_dir: str) -> DataFrame:
+    L, ws = _landing(spark, landing_dir)
+    out = etl.refresh_end_to_end(spark, L, ws)
+    digest = _digest(spark, landing_dir)
+    write_text(spark, ws.marker("staged"), digest)
+    write_text(spark, ws.marker("loaded"), digest)
+    return out
+
+
+def jdbc_export(spark: SparkSession, landing_dir: str, url: str | None = None) -> DataFrame:
+    """Copy the loaded warehouse into a SQL database over JDBC; returns rows per exported table.
+
+    Without ``url`` the target is an in-memory Derby database inside this Spark process, which
+    only this process can see: enough to prove the export round trip, not a shared database.
+    """
+    import uuid
+
+    from statmart.sinks import jdbc
+
+    w = _loaded(spark, landing_dir)
+    props = {}
+    if url is None:
+        url = f"jdbc:derby:memory:statmart_{uuid.uuid4().hex[:12]};create=true"
+        props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    names = jdbc.export_tables(w, url, props)
+    return jdbc.exported_counts(spark, url, names, props)
+
+
+# ----------------------------------------------------------------- history and revisions
+
+DEFAULT_CUTOFF = None
+
+
+def _default_moment():
+    import datetime as _dt
+
+    return _dt.datetime(2025, 7, 1, tzinfo=_dt.timezone.utc)
+
+
+def partitioned_facts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from statmart.plans import history
+
+    ws = ensure_loaded(spark, landing_dir)
+    return history.partitioned_facts(spark, etl.loaded_warehouse(spark, ws), ws)
+
+
+def incremental_load(spark: SparkSession, landing_dir: str, cutoff=None) -> DataFrame:
+    from statmart.plans import history
+
+    L, ws = _landing(spark, landing_dir)
+    return history.incremental_population_load(spark, L, ws, cutoff or _default_moment())
+
+
+def merge_population_revisions(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from statmart.plans import history
+
+    L, ws = _landing(spark, landing_dir)
+    return history.merge_population_revisions(spark, L, ws)
+
+
+def population_revisions(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from statmart.plans import revisions
+
+    L = read_landing(spark, landing_dir)
+    return revisions.population_revisions(L.fetch_log, L.population_lines)
+
+
+def population_as_of(spark: SparkSession, landing_dir: str, as_of=None) -> DataFrame:
+    from statmart.plans import revisions
+
+    L = read_landing(spark, landing_dir)
+    return revisions.population_as_of(L.fetch_log, L.population_lines, as_of or _default_moment())
+
+
+def duplicate_deliveries(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from statmart.plans import deliveries
+
+    L = read_landing(spark, landing_dir)
+    return deliveries.duplicate_deliveries(L.fetch_log, L.population_lines, L.sector_rows, L.death_rows)
+
+
+# ----------------------------------------------------------------------------- streams
+
+
+def stream_stage_population(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from statmart import streaming
+
+    L, ws = _landing(spark, landing_dir)
+    return streaming.stream_stage_population(spark, table_path(landing_dir, "population_lines"), L.fetch_log, ws)
+
+
+def stream_fetch_failures(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from statmart import streaming
+
+    ws = workspace_for(spark, landing_dir)
+    return streaming.stream_fetch_failures(spark, table_path(landing_dir, "fetch_log"), ws)
+
+
+def stream_population_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from statmart import streaming
+
+    L, ws = _landing(spark, landing_dir)
+    return streaming.stream_population_upsert(spark, table_path(landing_dir, "population_lines"), L.fetch_log, ws)
+
+
+def stream_late_revisions(spark: SparkSession, landing_dir: str) -> DataFrame:
+    from statmart import streaming
+
+    L, ws = _landing(spark, landing_dir)
+    return streaming.stream_late_revisions(spark, table_path(landing_dir, "population_lines"), L.fetch_log, ws)
+
+
+# ------------------------------------------------------------------ profiles and scores
+
+
+def approx_distinct_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
+    L = read_landing(spark, landing_dir)
+    return mon.approx_distinct_profile(L.fetch_log, L.population_lines, L.sector_rows, L.death_rows)
+
+
+def data_quality_scorecard(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """One quality row per country, over the landing zone, staging and the latest load."""
+    L = read_landing(spark, landing_dir)
+    ws = ensure_loaded(spark, landing_dir)
+    built = etl.build_from_staging(spark, ws)
+    staged = etl.staged_tables(spark, ws)
+    status = spark.read.schema(etl.LOAD_STATUS_SCHEMA).parquet(ws.load_status())
+    return mon.data_quality_scorecard(
+        L.fetch_log,
+        dv.check_missing_inputs(L.fetch_log),
+        spark.read.parquet(ws.quarantine()),
+        mon.imputation_audit(L.fetch_log, L.sector_rows, L.death_rows),
+        mon.count_population_duplicates(staged["population"]),
+        wh.check_primary_keys(built),
+        wh.check_foreign_keys(built),
+        wh.check_column_limits(built),
+        rp.check_total_equals_parts(built["fact_population_municipality"]),
+        status,
+    )

@@ -260,3 +260,76 @@ def load_warehouse(spark: SparkSession, ws: Workspace) -> DataFrame:
         if r.duplicates:
             log.warning("population %s: %d repeated rows merged", r.COUNTRY, r.duplicates)
     return status
+
+
+# ------------------------------------------------------------------------------ landing
+
+
+def land_raw_extracts(spark: SparkSession, landing: Landing, ws: Workspace) -> DataFrame:
+    """Land every current extract as a comma-separated raw file and log each file's shape.
+
+    The CSV lines of all current files are computed once into a scratch table of this run;
+    the raw files and the per-file log both read it. Returns (country, file_name, fetch_id,
+    lines_written, quarantined, missing_cells).
+    """
+    from statmart.sinks import raw
+    from statmart.sources.deliveries import current_files
+
+    cur = current_files(landing.fetch_log)
+    lines = (
+        raw.population_raw_lines(landing.population_lines, cur.filter(F.col("dataset") == "population"))
+        .unionByName(raw.table_raw_lines(landing.sector_rows, cur.filter(F.col("dataset") == "sector"), raw.SECTOR_HEADER))
+        .unionByName(raw.table_raw_lines(landing.death_rows, cur.filter(F.col("dataset") == "deaths"), raw.DEATHS_HEADER))
+    )
+    run = ws.new_run()
+    try:
+        write_replace(lines, f"{run}/lines")
+        written = spark.read.parquet(f"{run}/lines")
+        raw.write_raw_files(written, ws.raw())
+        write_replace(raw.landing_log(written), ws.log("landing"))
+    finally:
+        remove_own_path(spark, run)
+    out = spark.read.parquet(ws.log("landing"))
+    for r in out.orderBy("country", "file_name").collect():
+        log.info(
+            "landed %s/%s (fetch %d): %d lines, %d quarantined, %d missing cells",
+            r.country, r.file_name, r.fetch_id, r.lines_written, r.quarantined, r.missing_cells,
+        )
+    return out
+
+
+# ------------------------------------------------------------------------------ refresh
+
+
+def refresh_end_to_end(spark: SparkSession, landing: Landing, ws: Workspace) -> DataFrame:
+    """The scheduled run: land, stage and load, in that order, stopping at the first failure.
+
+    Every stage replaces what it writes, so a run stopped at any point and started again ends
+    in the same state as an uninterrupted run. A failed stage raises before later stages
+    start, and the warehouse keeps its previous tables. Stage start, end and status are logged
+    and kept in the ``refresh_runs`` log table.
+    """
+    import datetime as _dt
+
+    stages = (
+        ("land_raw_extracts", lambda: land_raw_extracts(spark, landing, ws)),
+        ("transform_to_staging", lambda: transform_to_staging(spark, landing, ws)),
+        ("load_warehouse", lambda: load_warehouse(spark, ws)),
+    )
+    records = []
+    try:
+        for name, run_stage in stages:
+            started = _dt.datetime.now(_dt.timezone.utc)
+            log.info("stage %s started", name)
+            try:
+                run_stage()
+            except Exception:
+                records.append((name, started, _dt.datetime.now(_dt.timezone.utc), "failed"))
+                log.exception("stage %s failed; the run stops here", name)
+                raise
+            records.append((name, started, _dt.datetime.now(_dt.timezone.utc), "succeeded"))
+            log.info("stage %s succeeded", name)
+    finally:
+        runs = spark.createDataFrame(records, "stage string, started_at timestamp, ended_at timestamp, status string")
+        runs.write.mode("append").parquet(ws.log("refresh_runs"))
+    return spark.read.schema(LOAD_STATUS_SCHEMA).parquet(ws.load_status())

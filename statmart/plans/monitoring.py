@@ -289,3 +289,100 @@ def province_name_conflicts(
         F.count_distinct("CPRO_NAME").alias("_names")
     ).filter(F.col("_names") >= 2)
     return counted.join(names.drop("_names"), ["COUNTRY", "CPRO"], "left_semi")
+
+
+# ---------------------------------------------------------------------------- approximate
+
+
+def approx_distinct_profile(
+    fetch_log: DataFrame,
+    population_lines: DataFrame,
+    sector_rows: DataFrame,
+    death_rows: DataFrame,
+    rsd: float = 0.01,
+) -> DataFrame:
+    """Approximate distinct non-null values of every raw cell column, per country and dataset.
+
+    HyperLogLog++ sketches (``approx_count_distinct`` with relative standard deviation
+    ``rsd``) merge map-side, so the profile is one pass over each table with a few kilobytes
+    of state per group, whatever the cardinality.
+    """
+    ok = _ok_fetches(fetch_log)
+    pop = split_population_lines(population_lines, ok.drop("dataset"))
+
+    def profile(df: DataFrame, dataset: str, cols: list[str]) -> DataFrame:
+        counts = df.groupBy("country").agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in cols])
+        stacked = F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n")) for c in cols])
+        )
+        return counts.select("country", F.lit(dataset).alias("dataset"), stacked.alias("_r")).select(
+            "country", "dataset", "_r.column_name", F.col("_r.n").cast("double").alias("distinct_estimate")
+        )
+
+    ok_ids = ok.select("fetch_id", "country")
+    return (
+        profile(pop, "population", CELL_COLUMNS)
+        .unionByName(profile(sector_rows.join(ok_ids, "fetch_id"), "sector", SECTOR_CELLS))
+        .unionByName(profile(death_rows.join(ok_ids, "fetch_id"), "deaths", DEATHS_CELLS))
+    )
+
+
+# ------------------------------------------------------------------------------ scorecard
+
+
+def data_quality_scorecard(
+    fetch_log: DataFrame,
+    missing_inputs: DataFrame,
+    quarantined: DataFrame,
+    imputed: DataFrame,
+    duplicates: DataFrame,
+    key_violations: DataFrame,
+    orphans: DataFrame,
+    column_violations: DataFrame,
+    parts_mismatches: DataFrame,
+    load_status: DataFrame,
+) -> DataFrame:
+    """One data quality row per country of the fetch log; absent counts are 0.
+
+    Every input is already a per-row or per-group result; each is reduced to one count per
+    country and joined on country, so the scorecard's joins are as small as the country list.
+    """
+    from statmart.sources.deliveries import is_ok
+
+    base = fetch_log.groupBy("country").agg(F.count_if(~is_ok()).alias("failed_attempts"))
+
+    def per_country(df: DataFrame, country: str, name: str, value=None) -> DataFrame:
+        agg = F.count(F.lit(1)) if value is None else F.sum(value)
+        return df.groupBy(F.col(country).alias("country")).agg(agg.cast("long").alias(name))
+
+    parts = [
+        per_country(missing_inputs, "country", "missing_files"),
+        per_country(quarantined, "country", "quarantined_lines"),
+        per_country(imputed, "country", "imputed_values"),
+        per_country(duplicates, "COUNTRY", "population_duplicates", F.col("duplicates")),
+        per_country(key_violations, "country", "key_violations", F.col("violations")),
+        per_country(orphans, "country", "orphans", F.col("orphans")),
+        per_country(column_violations, "country", "column_violations", F.col("violations")),
+        per_country(parts_mismatches, "COUNTRY", "parts_mismatches"),
+    ]
+    loaded = load_status.groupBy("country").agg(F.bool_and("loaded").alias("loaded"))
+    out = base
+    for p in parts:
+        out = out.join(p, "country", "left")
+    out = out.join(loaded, "country", "left")
+    counts = [
+        "failed_attempts",
+        "missing_files",
+        "quarantined_lines",
+        "imputed_values",
+        "population_duplicates",
+        "key_violations",
+        "orphans",
+        "column_violations",
+        "parts_mismatches",
+    ]
+    return out.select(
+        "country",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
+        F.coalesce(F.col("loaded"), F.lit(False)).alias("loaded"),
+    )

@@ -181,6 +181,8 @@ def prepare_territory(territory: DataFrame) -> DataFrame:
 
 
 def prepare_population(population: DataFrame) -> DataFrame:
+    """Population staging prepared for loading; columns beyond the staged ones pass through."""
+    extra = [c for c in population.columns if c not in _STAGED_POPULATION]
     return population.select(
         "COUNTRY",
         _code("CPRO").alias("CPRO"),
@@ -192,9 +194,15 @@ def prepare_population(population: DataFrame) -> DataFrame:
         "FEMALE",
         _code("YEAR").alias("YEAR"),
         "LINE_ID",
+        *extra,
     )
 
 
+_STAGED_POPULATION = {
+    "COUNTRY", "CPRO", "CPRO_NAME", "MUN_NUMBER", "MUN_NAME", "POBLATION", "MALE", "FEMALE", "YEAR", "LINE_ID",
+}
+
+
 def prepare_sector(sector: DataFrame) -> DataFrame:
     return sector.select(
         "COUNTRY",

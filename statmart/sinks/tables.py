@@ -36,3 +36,38 @@ def write_partitions(
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def clear_partitions(spark, path: str, schema: str, partition_by: Sequence[str], values: list[tuple]) -> None:
+    """Empty the listed partitions of the partitioned Parquet table at ``path``.
+
+    Spark's static partition overwrite does it: the table at ``path`` is registered in the
+    session catalog, and ``INSERT OVERWRITE ... PARTITION (...)`` with an empty query replaces
+    each listed partition by nothing. ``values`` are few (partitions that vanished), so each
+    gets its own statement.
+    """
+    import hashlib
+
+    if not values:
+        return
+    name = "statmart_tables.t_" + hashlib.sha1(path.encode()).hexdigest()[:16]
+    spark.sql("CREATE DATABASE IF NOT EXISTS statmart_tables")
+    cols = [c.strip() for c in schema.split(",")]
+    data_cols = [c for c in cols if c.split()[0] not in partition_by]
+    part_cols = [c for c in cols if c.split()[0] in partition_by]
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(data_cols + part_cols)}) USING parquet "
+        f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{path}'"
+    )
+    nulls = ", ".join(f"CAST(NULL AS {c.split(None, 1)[1]}) AS {c.split()[0]}" for c in data_cols)
+    for vals in values:
+        spec = ", ".join(
+            f"{p} = {_sql_literal(v)}" for p, v in zip(partition_by, vals)
+        )
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT {nulls} WHERE FALSE")
+
+
+def _sql_literal(v) -> str:
+    if isinstance(v, str):
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(int(v))

@@ -126,3 +126,18 @@ class Landing:
 def read_landing(spark: SparkSession, landing_dir: str) -> Landing:
     """Open the landing zone at ``landing_dir``."""
     return Landing(**{name: read_table(spark, landing_dir, name) for name in SCHEMAS})
+
+
+def read_stream(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A landing table read as a file stream: files added to its folder arrive as new input.
+
+    A table stored as a single Parquet file is streamed from its parent folder, restricted to
+    that file name, since a file stream source watches folders.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+    return reader.parquet(path)
