@@ -11,6 +11,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Leading or trailing Unicode white space.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -41,7 +42,7 @@ def clean_text(c: Column | str) -> Column:
     return F.coalesce(ustrip(c), F.lit(""))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
