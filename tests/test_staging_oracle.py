@@ -1,12 +1,14 @@
 """Staging and download-log queries against independent DuckDB SQL over the same tables."""
 
+import os
+
 import pytest
 
 from statmart import jobs
 from statmart.plans import staging_sql as ss
 from statmart.sources import deliveries_sql as ds
 
-from .conftest import assert_same, duck
+from .conftest import assert_same, data_dir, duck
 
 CASES = [
     ("current_files", ds.CURRENT_FILES_SQL),
@@ -25,6 +27,10 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("zone", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_sql(spark, sf001, name, sql):
-    assert_same(getattr(jobs, name)(spark, sf001), duck(sf001), sql)
+def test_matches_sql(spark, zone, name, sql):
+    landing = os.path.join(data_dir(), zone)
+    if not os.path.isdir(landing):
+        pytest.skip(f"{zone} landing zone not present")
+    assert_same(getattr(jobs, name)(spark, landing), duck(landing), sql)
