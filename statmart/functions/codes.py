@@ -11,11 +11,18 @@ from statmart.functions.text import _col, ustrip
 # Examples: '28 - Madrid', '28: Madrid', '28–Madrid', '4 Name'.
 PROVINCE_LABEL_PATTERN = r"^\s*(\d{1,2})\s*[-–:]*\s*(.+?)\s*$"
 
+# Unicode white space as a Java regex class (Java's plain \s is ASCII only).
+_WS = r"[\s\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+
+# A run of two or more white space characters, which separates a cause code from its name.
+_SPACE_RUN = _WS + "{2,}"
+
 # A quarter such as '2019T3'.
 QUARTER_PATTERN = r"^(\d{4})T([1-4])$"
 
-# Labels match with Unicode character classes, as a Python regular expression would.
-_LABEL = "(?U)" + PROVINCE_LABEL_PATTERN
+# The label pattern as run by Spark: white space is any Unicode white space character, as in a
+# Python regular expression; digits are ASCII digits.
+_LABEL = PROVINCE_LABEL_PATTERN.replace("\\s", _WS).replace("\\d", "[0-9]")
 
 
 def pad_code(c: Column | str) -> Column:
@@ -31,7 +38,8 @@ def normalize_code(n: Column | str) -> Column:
     """
     n = _col(n)
     fixed = F.when(n >= 100, F.floor(n / 10)).otherwise(n)
-    return pad_code(fixed.cast("long").cast("string"))
+    # '%02d' pads to two digits and never truncates; the null guard keeps null as null.
+    return F.when(n.isNotNull(), F.format_string("%02d", fixed.cast("long")))
 
 
 def repair_trailing_zero(n: Column | str) -> Column:
@@ -71,7 +79,7 @@ def split_cause(cause: Column | str) -> tuple[Column, Column]:
     '007-019  II.Neoplasias' gives ('007-019', 'II.Neoplasias'); without such a run the whole
     text is the code and the name is null.
     """
-    parts = F.split(ustrip(cause), r"(?U)\s{2,}", 2)
+    parts = F.split(ustrip(cause), _SPACE_RUN, 2)
     return F.get(parts, 0), F.get(parts, 1)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from statmart.functions.text import _col, ustrip
+from statmart.functions.text import UNICODE_SPACES, _col, delete_chars, ustrip
 
 # Spellings of a missing value that some exports write out as text.
 MISSING_TOKENS = ("", "nan", "None")
@@ -24,8 +24,16 @@ def clean_int(c: Column | str) -> Column:
     ``2.467`` gives 2467, ``1 234`` gives 1234, ``007`` gives 7; empty, ``nan``, ``None``
     and any other text give null.
     """
-    s = F.regexp_replace(ustrip(c), r"(?U)[.\s]", "")
-    return F.when(s.rlike(r"^[0-9]+$"), s.try_cast("long"))
+    return digits_to_long(delete_chars(c, "." + UNICODE_SPACES))
+
+
+def digits_to_long(s: Column) -> Column:
+    """A non-empty string of ASCII digits as a long (null on overflow); anything else null.
+
+    One expression chain that reads ``s`` once, so the optimizer can inline it (into pushed
+    filters, for example) without multiplying the work.
+    """
+    return F.nullif(F.regexp_extract(s, r"^[0-9]+$", 0), F.lit("")).try_cast("long")
 
 
 def clean_count(c: Column | str) -> Column:
@@ -33,8 +41,7 @@ def clean_count(c: Column | str) -> Column:
 
     Unlike :func:`clean_int`, inner white space is not removed: ``1 234`` is null.
     """
-    s = F.replace(ustrip(c), F.lit("."), F.lit(""))
-    return F.when(s.rlike(r"^[0-9]+$"), s.try_cast("long"))
+    return digits_to_long(delete_chars(ustrip(c), "."))
 
 
 def parse_share(c: Column | str) -> Column:

@@ -13,8 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Leading or trailing Unicode white space.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Every Unicode white space character (the characters Python's str.isspace() accepts), so
+# trimming and deleting white space are plain character-set operations instead of regexes.
+UNICODE_SPACES = "".join(chr(i) for i in range(0x3001) if chr(i).isspace())
 
 
 def _col(c: Column | str) -> Column:
@@ -23,7 +24,12 @@ def _col(c: Column | str) -> Column:
 
 def ustrip(c: Column | str) -> Column:
     """Trim Unicode white space from both ends; null stays null."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.trim(_col(c), F.lit(UNICODE_SPACES))
+
+
+def delete_chars(c: Column | str, chars: str) -> Column:
+    """Delete every occurrence of the given characters."""
+    return F.translate(_col(c), chars, "")
 
 
 def strip_punctuation(c: Column | str) -> Column:

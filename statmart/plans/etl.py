@@ -26,7 +26,7 @@ from statmart.plans.warehouse import (
     to_declared_types,
     warehouse_gate,
 )
-from statmart.sinks.tables import write_partitions, write_replace
+from statmart.sinks.tables import clear_partitions, write_partitions, write_replace
 from statmart.sinks.workspace import Workspace, path_exists, remove_own_path
 from statmart.sources.landing import Landing
 
@@ -231,37 +231,50 @@ def load_status(tables: dict[str, DataFrame], staged: dict[str, DataFrame], gate
 def load_warehouse(spark: SparkSession, ws: Workspace) -> DataFrame:
     """Build, validate per country, and replace the rows of the countries that pass.
 
-    Fails before writing anything if a staging table is missing. The gate's verdict is
-    computed and written first; then the ten tables are written in foreign-key order
-    (dimensions before facts), each replacing only the COUNTRY partitions of passing
-    countries. Failing countries keep their previous rows. The load status is written last.
+    Fails before writing anything if a staging table is missing. The ten tables are built
+    once into this run's scratch folder, so the checks, the row counts and the final writes
+    all read small written tables instead of rebuilding them from staging. The gate's verdict
+    is written before any warehouse table is touched; then the tables are written in
+    foreign-key order (dimensions before facts), each replacing only the COUNTRY partitions of
+    passing countries. Failing countries keep their previous rows. The load status is written
+    last.
     """
     staged = staged_tables(spark, ws)
-    tables = build_tables(staged["population"], staged["territory"], staged["sector"], staged["deaths"])
+    plans = build_tables(staged["population"], staged["territory"], staged["sector"], staged["deaths"])
     run = ws.new_run()
     try:
+        tables = {}
+        for name in TABLE_NAMES:
+            write_replace(plans[name], f"{run}/built/{name}")
+            tables[name] = spark.read.parquet(f"{run}/built/{name}")
         write_replace(warehouse_gate(tables), f"{run}/gate")
         gate = spark.read.parquet(f"{run}/gate")
         write_replace(load_status(tables, staged, gate), f"{run}/status")
         status = spark.read.parquet(f"{run}/status")
         passing = status.filter(F.col("loaded")).select(F.col("country").alias("COUNTRY")).distinct()
         for name in TABLE_NAMES:
-            t = TABLE_BY_NAME[name]
             rows = to_declared_types(tables[name], name).join(passing, "COUNTRY", "left_semi")
-            write_partitions(rows, ws.warehouse(name), ["COUNTRY"], cluster_by=t.primary_key or ())
+            write_partitions(rows, ws.warehouse(name), ["COUNTRY"])
+        emptied = status.filter(F.col("loaded") & (F.col("rows") == 0)).collect()
+        for r in emptied:
+            clear_partitions(spark, ws.warehouse(r.table_name), _ddl(r.table_name), ["COUNTRY"], [(r.country,)])
         write_replace(status, ws.load_status())
         write_replace(gate, ws.log("warehouse_gate"))
+        for r in mon.count_population_duplicates(staged["population"]).collect():
+            if r.duplicates:
+                log.warning("population %s: %d repeated rows merged", r.COUNTRY, r.duplicates)
     finally:
         remove_own_path(spark, run)
     status = spark.read.schema(LOAD_STATUS_SCHEMA).parquet(ws.load_status())
     for r in status.orderBy("country", "table_name").collect():
         log.info("load %s %s: %d rows, loaded=%s", r.country, r.table_name, r.rows, r.loaded)
-    for r in mon.count_population_duplicates(staged["population"]).collect():
-        if r.duplicates:
-            log.warning("population %s: %d repeated rows merged", r.COUNTRY, r.duplicates)
     return status
 
 
+def _ddl(table: str) -> str:
+    return ", ".join(f"{c.name} {c.type}" for c in TABLE_BY_NAME[table].columns)
+
+
 # ------------------------------------------------------------------------------ landing
 
 

@@ -112,12 +112,20 @@ def parse_population(
     """
     cells = split_population_lines(population_lines, fetches)
     year = F.col("year").cast("long")
-    cpro = clean_int("c1")
-    mun = clean_int("c3")
+    # Each cell is cleaned once into its own column; the code normalisation and the repairs
+    # then read that column (Catalyst keeps the projections apart rather than repeat the
+    # cleaning inside every branch of the normalisation).
+    cleaned = cells.select(
+        "*",
+        clean_int("c1").alias("_cpro"),
+        clean_int("c3").alias("_mun"),
+    )
+    cpro, mun = F.col("_cpro"), F.col("_mun")
     if repair_codes:
-        cpro = repair_trailing_zero(cpro)
-        mun = repair_by_year(mun, year)
-    return cells.select(
+        cleaned = cleaned.withColumn("_cpro", repair_trailing_zero("_cpro")).withColumn(
+            "_mun", repair_by_year("_mun", year)
+        )
+    return cleaned.select(
         F.col("country").alias("COUNTRY"),
         normalize_code(cpro).alias("CPRO"),
         _name("c2").alias("CPRO_NAME"),

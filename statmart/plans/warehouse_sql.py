@@ -195,3 +195,10 @@ def loaded_ctes() -> str:
 
 
 LOADED_CTES = loaded_ctes()
+
+TRANSFORM_TO_STAGING_SQL = f"""WITH {STAGING_CTES}
+SELECT COUNTRY AS country, 'population' AS dataset, count(*) AS rows FROM stage_population GROUP BY 1
+UNION ALL SELECT COUNTRY, 'territory', count(*) FROM stage_territory GROUP BY 1
+UNION ALL SELECT COUNTRY, 'sector', count(*) FROM stage_sector GROUP BY 1
+UNION ALL SELECT COUNTRY, 'deaths', count(*) FROM stage_deaths GROUP BY 1
+"""

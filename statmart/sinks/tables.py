@@ -4,9 +4,10 @@ Writes use Spark's own overwrite modes: a staging table is replaced whole; a war
 is partitioned by COUNTRY and replaced one country at a time with dynamic partition
 overwrite, so countries that are not written keep their rows.
 
-Before a partitioned write the rows are range-partitioned on the partition and key columns.
-Range partitioning samples the data, so a country holding a third of all rows is spread over
-many tasks, while each task still holds a contiguous key range and writes few files.
+Before a partitioned write the rows are rebalanced on the partition columns (the REBALANCE
+hint): each task then holds few partition values and writes few files, and adaptive
+execution splits a partition value that holds a large share of the rows (a country with a
+third of all rows) over several tasks and merges small ones.
 """
 
 from __future__ import annotations
@@ -27,11 +28,15 @@ def write_replace(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> None
 def write_partitions(
     df: DataFrame, path: str, partition_by: Sequence[str], cluster_by: Sequence[str] = ()
 ) -> None:
-    """Replace only the partitions present in ``df``; other partitions keep their files."""
-    cols = [F.col(c) for c in list(partition_by) + list(cluster_by)]
+    """Replace only the partitions present in ``df``; other partitions keep their files.
+
+    ``cluster_by`` columns order the rows inside each file, so Parquet statistics prune well.
+    """
+    rows = df.hint("rebalance", *partition_by)
+    if cluster_by:
+        rows = rows.sortWithinPartitions(*partition_by, *cluster_by)
     (
-        df.repartitionByRange(*cols)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

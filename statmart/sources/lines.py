@@ -28,7 +28,9 @@ def split_population_lines(lines: DataFrame, fetches: DataFrame) -> DataFrame:
     the line is null, an empty cell the empty string.
     """
     data = lines.filter(F.col("line_no") >= FIRST_DATA_LINE).join(fetches, "fetch_id")
-    parts = F.split(F.col("line"), FIELD_SEPARATOR, -1)
+    # Split once into a column; the cells below all read it.
+    data = data.withColumn("_parts", F.split(F.col("line"), FIELD_SEPARATOR, -1))
+    parts = F.col("_parts")
     return data.select(
         "line_id",
         "fetch_id",

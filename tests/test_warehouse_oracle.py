@@ -29,6 +29,8 @@ CASES = [
     ("check_columns", ws.CHECK_COLUMNS_SQL),
     ("warehouse_gate", ws.WAREHOUSE_GATE_SQL),
     ("load_warehouse", ws.LOAD_WAREHOUSE_SQL),
+    ("transform_to_staging", ws.TRANSFORM_TO_STAGING_SQL),
+    ("refresh_end_to_end", ws.LOAD_WAREHOUSE_SQL),
     ("deaths_by_autonomy", rs.DEATHS_BY_AUTONOMY_SQL),
     ("sector_share_by_autonomy", rs.SECTOR_SHARE_BY_AUTONOMY_SQL),
     ("population_by_sex", rs.POPULATION_BY_SEX_SQL),
