@@ -482,21 +482,34 @@ def approx_distinct_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def data_quality_scorecard(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """One quality row per country, over the landing zone, staging and the latest load."""
+    """One quality row per country, over the landing zone, staging and the latest load.
+
+    Key, foreign-key and column violations come from the gate's verdict that the load
+    writes (violations per country, check and table), so the warehouse tables are not built
+    again for the scorecard.
+    """
+    from pyspark.sql import functions as F
+
     L = read_landing(spark, landing_dir)
     ws = ensure_loaded(spark, landing_dir)
-    built = etl.build_from_staging(spark, ws)
     staged = etl.staged_tables(spark, ws)
     status = spark.read.schema(etl.LOAD_STATUS_SCHEMA).parquet(ws.load_status())
+    gate = spark.read.schema("country string, check string, table_name string, violations bigint").parquet(
+        ws.log("warehouse_gate")
+    )
+    pk = gate.filter(F.col("check") == "primary_key")
+    fk = gate.filter(F.col("check") == "foreign_key").withColumnRenamed("violations", "orphans")
+    cols = gate.filter(F.col("check") == "column")
+    fact = wh.fact_population(staged["population"])
     return mon.data_quality_scorecard(
         L.fetch_log,
         dv.check_missing_inputs(L.fetch_log),
         spark.read.parquet(ws.quarantine()),
         mon.imputation_audit(L.fetch_log, L.sector_rows, L.death_rows),
         mon.count_population_duplicates(staged["population"]),
-        wh.check_primary_keys(built),
-        wh.check_foreign_keys(built),
-        wh.check_column_limits(built),
-        rp.check_total_equals_parts(built["fact_population_municipality"]),
+        pk,
+        fk,
+        cols,
+        rp.check_total_equals_parts(fact),
         status,
     )

@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 from statmart.plans import monitoring as mon
 from statmart.plans import staging as st
 from statmart.plans.warehouse import (
+    DIMENSIONS,
+    FACTS,
     TABLE_BY_NAME,
     TABLE_NAMES,
     build_tables,
@@ -50,6 +52,28 @@ class MissingInputError(RuntimeError):
     """A job's input table is absent; nothing was written."""
 
 
+def run_concurrently(actions: dict, max_workers: int = 8) -> dict:
+    """Run independent Spark actions from a thread pool; return their results by name.
+
+    Spark schedules jobs submitted from several threads side by side, so many small
+    independent writes share the cluster instead of queueing one behind another. The first
+    failure is raised once every action has finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=min(max_workers, max(1, len(actions)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in actions.items()}
+        results, error = {}, None
+        for name, fut in futures.items():
+            try:
+                results[name] = fut.result()
+            except Exception as exc:
+                error = error or exc
+    if error is not None:
+        raise error
+    return results
+
+
 # ---------------------------------------------------------------------------- staging
 
 
@@ -122,10 +146,14 @@ def transform_to_staging(spark: SparkSession, landing: Landing, ws: Workspace) -
     Returns (country, dataset, rows) for every country and dataset with staged rows. Any
     failing staging job raises, and the error stops the run.
     """
-    stage_population_job(spark, landing, ws)
-    stage_territory_job(spark, landing, ws)
-    stage_sector_job(spark, landing, ws)
-    stage_deaths_job(spark, landing, ws)
+    run_concurrently(
+        {
+            "population": lambda: stage_population_job(spark, landing, ws),
+            "territory": lambda: stage_territory_job(spark, landing, ws),
+            "sector": lambda: stage_sector_job(spark, landing, ws),
+            "deaths": lambda: stage_deaths_job(spark, landing, ws),
+        }
+    )
     funnel = mon.row_funnel(
         landing.fetch_log,
         landing.population_lines,
@@ -243,18 +271,22 @@ def load_warehouse(spark: SparkSession, ws: Workspace) -> DataFrame:
     plans = build_tables(staged["population"], staged["territory"], staged["sector"], staged["deaths"])
     run = ws.new_run()
     try:
-        tables = {}
-        for name in TABLE_NAMES:
-            write_replace(plans[name], f"{run}/built/{name}")
-            tables[name] = spark.read.parquet(f"{run}/built/{name}")
+        run_concurrently(
+            {name: (lambda n=name: write_replace(plans[n], f"{run}/built/{n}")) for name in TABLE_NAMES}
+        )
+        tables = {name: spark.read.parquet(f"{run}/built/{name}") for name in TABLE_NAMES}
         write_replace(warehouse_gate(tables), f"{run}/gate")
         gate = spark.read.parquet(f"{run}/gate")
         write_replace(load_status(tables, staged, gate), f"{run}/status")
         status = spark.read.parquet(f"{run}/status")
         passing = status.filter(F.col("loaded")).select(F.col("country").alias("COUNTRY")).distinct()
-        for name in TABLE_NAMES:
+        def publish(name: str) -> None:
             rows = to_declared_types(tables[name], name).join(passing, "COUNTRY", "left_semi")
             write_partitions(rows, ws.warehouse(name), ["COUNTRY"])
+
+        # Dimensions before the facts that reference them; tables within a group in parallel.
+        for group in (DIMENSIONS, FACTS):
+            run_concurrently({name: (lambda n=name: publish(n)) for name in group})
         emptied = status.filter(F.col("loaded") & (F.col("rows") == 0)).collect()
         for r in emptied:
             clear_partitions(spark, ws.warehouse(r.table_name), _ddl(r.table_name), ["COUNTRY"], [(r.country,)])
