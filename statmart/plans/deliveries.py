@@ -59,7 +59,7 @@ def duplicate_deliveries(
         "fetch_id", "country", "file_name", "same_as", "rows"
     )
     left = rows.join(cand.select("fetch_id", "same_as"), "fetch_id")
-    right = rows.withColumnRenamed("fetch_id", "same_as")
+    right = rows.withColumnRenamed("fetch_id", "same_as").join(cand.select("same_as").distinct(), "same_as", "left_semi")
     mismatched = left.join(right, ["same_as", "line_no", "content"], "left_anti").select("fetch_id").distinct()
     confirmed = cand.join(mismatched, "fetch_id", "left_anti")
     return confirmed.select("fetch_id", "country", "file_name", "same_as", F.col("rows").cast("long").alias("rows"))

@@ -313,9 +313,9 @@ def _ddl(table: str) -> str:
 def land_raw_extracts(spark: SparkSession, landing: Landing, ws: Workspace) -> DataFrame:
     """Land every current extract as a comma-separated raw file and log each file's shape.
 
-    The CSV lines of all current files are computed once into a scratch table of this run;
-    the raw files and the per-file log both read it. Returns (country, file_name, fetch_id,
-    lines_written, quarantined, missing_cells).
+    The raw files are written from the landing rows, and the per-file log is a second,
+    aggregating read of the same rows (cheaper at scale than storing an extra copy of every
+    line). Returns (country, file_name, fetch_id, lines_written, quarantined, missing_cells).
     """
     from statmart.sinks import raw
     from statmart.sources.deliveries import current_files
@@ -326,14 +326,8 @@ def land_raw_extracts(spark: SparkSession, landing: Landing, ws: Workspace) -> D
         .unionByName(raw.table_raw_lines(landing.sector_rows, cur.filter(F.col("dataset") == "sector"), raw.SECTOR_HEADER))
         .unionByName(raw.table_raw_lines(landing.death_rows, cur.filter(F.col("dataset") == "deaths"), raw.DEATHS_HEADER))
     )
-    run = ws.new_run()
-    try:
-        write_replace(lines, f"{run}/lines")
-        written = spark.read.parquet(f"{run}/lines")
-        raw.write_raw_files(written, ws.raw())
-        write_replace(raw.landing_log(written), ws.log("landing"))
-    finally:
-        remove_own_path(spark, run)
+    raw.write_raw_files(lines, ws.raw())
+    write_replace(raw.landing_log(lines), ws.log("landing"))
     out = spark.read.parquet(ws.log("landing"))
     for r in out.orderBy("country", "file_name").collect():
         log.info(

@@ -251,14 +251,22 @@ def imputation_audit(fetch_log: DataFrame, sector_rows: DataFrame, death_rows: D
 
 
 def municipality_name_changes(population: DataFrame) -> DataFrame:
-    """Each spelling (NFC, trimmed) a municipality used, for municipalities with several."""
-    named = population.withColumn("_NAME", ustrip(nfc("MUN_NAME")))
+    """Each spelling (NFC, trimmed) a municipality used, for municipalities with several.
+
+    Rows are first reduced to distinct raw spellings per municipality, so the Unicode
+    normalisation (a Python UDF) runs once per spelling, not once per row.
+    """
     keys = ["COUNTRY", "CPRO", "MUN_NUMBER"]
-    per_name = named.groupBy(*keys, "_NAME").agg(
+    raw = population.groupBy(*keys, "MUN_NAME").agg(
         F.min("YEAR").alias("first_year"),
         F.max("YEAR").alias("last_year"),
         F.count(F.lit(1)).alias("rows"),
     )
+    per_name = (
+        raw.withColumn("_NAME", ustrip(nfc("MUN_NAME")))
+        .groupBy(*keys, "_NAME")
+        .agg(F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year"), F.sum("rows").alias("rows"))
+    )
     w = Window.partitionBy(*keys)
     return (
         per_name.withColumn("_names", F.count(F.lit(1)).over(w))

@@ -59,32 +59,28 @@ def population_by_sex(fact_population: DataFrame) -> DataFrame:
 def territory_rollup(fact_population: DataFrame, dim_province: DataFrame) -> DataFrame:
     """Population at municipality, province, community and country level for every year.
 
-    One ``rollup`` over (CODAUTO, CPRO, MUN_NUMBER) inside each (COUNTRY, YEAR): the partial
-    aggregation is done map-side, and ``grouping_id`` names the level of each row.
+    Each level aggregates the one below it: the municipality rows are the fact rows joined to
+    their province, the province totals are one aggregation of those, and the community and
+    country totals aggregate the (much smaller) province totals. No row is expanded per level.
     """
-    joined = fact_population.join(dim_province.select("COUNTRY", "CPRO", "CODAUTO"), ["COUNTRY", "CPRO"])
-    rolled = (
-        joined.rollup("COUNTRY", "YEAR", "CODAUTO", "CPRO", "MUN_NUMBER")
-        .agg(
-            F.sum("POPULATION_TOTAL").cast("long").alias("POPULATION_TOTAL"),
-            F.grouping_id("COUNTRY", "YEAR", "CODAUTO", "CPRO", "MUN_NUMBER").alias("_g"),
-        )
-        .filter(F.col("_g") <= 7)
+    muni = fact_population.join(dim_province.select("COUNTRY", "CPRO", "CODAUTO"), ["COUNTRY", "CPRO"]).select(
+        "COUNTRY", "YEAR", "CODAUTO", "CPRO", "MUN_NUMBER", F.col("POPULATION_TOTAL").cast("long").alias("POPULATION_TOTAL")
     )
-    level = (
-        F.when(F.col("_g") == 0, "municipality")
-        .when(F.col("_g") == 1, "province")
-        .when(F.col("_g") == 3, "community")
-        .otherwise("country")
+    province = muni.groupBy("COUNTRY", "YEAR", "CODAUTO", "CPRO").agg(
+        F.sum("POPULATION_TOTAL").alias("POPULATION_TOTAL")
     )
-    return rolled.select(
-        "COUNTRY",
-        "YEAR",
-        level.alias("level"),
-        "CODAUTO",
-        "CPRO",
-        "MUN_NUMBER",
-        "POPULATION_TOTAL",
+    community = province.groupBy("COUNTRY", "YEAR", "CODAUTO").agg(F.sum("POPULATION_TOTAL").alias("POPULATION_TOTAL"))
+    country = community.groupBy("COUNTRY", "YEAR").agg(F.sum("POPULATION_TOTAL").alias("POPULATION_TOTAL"))
+    none_int = F.lit(None).cast("int")
+    cols = ["COUNTRY", "YEAR", "level", "CODAUTO", "CPRO", "MUN_NUMBER", "POPULATION_TOTAL"]
+    return (
+        muni.withColumn("level", F.lit("municipality")).select(*cols)
+        .unionByName(province.select("COUNTRY", "YEAR", F.lit("province").alias("level"), "CODAUTO", "CPRO",
+                                     none_int.alias("MUN_NUMBER"), "POPULATION_TOTAL"))
+        .unionByName(community.select("COUNTRY", "YEAR", F.lit("community").alias("level"), "CODAUTO",
+                                      none_int.alias("CPRO"), none_int.alias("MUN_NUMBER"), "POPULATION_TOTAL"))
+        .unionByName(country.select("COUNTRY", "YEAR", F.lit("country").alias("level"), none_int.alias("CODAUTO"),
+                                    none_int.alias("CPRO"), none_int.alias("MUN_NUMBER"), "POPULATION_TOTAL"))
     )
 
 

@@ -406,21 +406,59 @@ def check_column_limits(tables: dict[str, DataFrame]) -> DataFrame:
     return _union_all(frames)
 
 
-def warehouse_gate(tables: dict[str, DataFrame]) -> DataFrame:
-    """Violations per (country, check, table_name); a country without a row may be loaded."""
-    pk = check_primary_keys(tables).select(
-        "country", F.lit("primary_key").alias("check"), "table_name", "violations"
+def _key_and_column_violations(df: DataFrame, table: str) -> DataFrame:
+    """Primary-key and column-limit violations of one table per country, in one aggregation.
+
+    Rows are grouped by the full key (partial aggregation combines repeated keys map-side),
+    counting rows and rule violations per key; a second, small aggregation sums them per
+    country. Returns (country, check, table_name, violations) for counts above zero.
+    """
+    t = TABLE_BY_NAME[table]
+    rules = column_rules(table)
+    bad = []
+    for col, rule, param in rules:
+        c = F.col(col)
+        if rule == "not_null":
+            bad.append(c.isNull())
+        elif rule == "length":
+            bad.append(F.length(c) > F.lit(int(param)))
+        else:
+            bad.append((c < F.lit(-(2**31))) | (c > F.lit(2**31 - 1)))
+    column_bad = F.lit(0)
+    for b in bad:
+        column_bad = column_bad + F.coalesce(b, F.lit(False)).cast("long")
+    per_key = df.groupBy("COUNTRY", *t.primary_key).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(column_bad).alias("_bad")
+    )
+    per_country = per_key.groupBy(F.col("COUNTRY").alias("country")).agg(
+        F.sum(F.when(F.col("_n") > 1, F.col("_n") - 1).otherwise(0)).cast("long").alias("primary_key"),
+        F.sum("_bad").cast("long").alias("column"),
+    )
+    stacked = F.explode(
+        F.array(
+            F.struct(F.lit("primary_key").alias("check"), F.col("primary_key").alias("violations")),
+            F.struct(F.lit("column").alias("check"), F.col("column").alias("violations")),
+        )
     )
+    return (
+        per_country.select("country", stacked.alias("_r"))
+        .select("country", "_r.check", F.lit(table).alias("table_name"), "_r.violations")
+        .filter(F.col("violations") > 0)
+    )
+
+
+def warehouse_gate(tables: dict[str, DataFrame]) -> DataFrame:
+    """Violations per (country, check, table_name); a country without a row may be loaded.
+
+    The counts equal those of :func:`check_primary_keys`, :func:`check_foreign_keys` (summed
+    per child table) and :func:`check_column_limits` (summed per table); key and column
+    checks share one pass over each table.
+    """
+    own = _union_all([_key_and_column_violations(tables[t.name], t.name) for t in TABLES])
     fk = (
         check_foreign_keys(tables)
         .groupBy("country", F.col("child_table").alias("table_name"))
         .agg(F.sum("orphans").alias("violations"))
         .select("country", F.lit("foreign_key").alias("check"), "table_name", "violations")
     )
-    cols = (
-        check_column_limits(tables)
-        .groupBy("country", "table_name")
-        .agg(F.sum("violations").alias("violations"))
-        .select("country", F.lit("column").alias("check"), "table_name", "violations")
-    )
-    return pk.unionByName(fk).unionByName(cols).withColumn("violations", F.col("violations").cast("long"))
+    return own.unionByName(fk).withColumn("violations", F.col("violations").cast("long"))
