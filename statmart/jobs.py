@@ -36,11 +36,14 @@ def _digest(spark: SparkSession, landing_dir: str) -> str:
 
 
 def ensure_staged(spark: SparkSession, landing_dir: str) -> Workspace:
-    """Make sure the workspace's staging tables reflect the landing zone; return the workspace."""
-    landing, ws = _landing(spark, landing_dir)
+    """Make sure the workspace's staging tables reflect the landing zone; return the workspace.
+
+    The check reads only file metadata; the landing zone is opened only when it changed.
+    """
+    ws = workspace_for(spark, landing_dir)
     digest = _digest(spark, landing_dir)
     if read_text(spark, ws.marker("staged")) != digest:
-        etl.transform_to_staging(spark, landing, ws)
+        etl.transform_to_staging(spark, read_landing(spark, landing_dir), ws)
         write_text(spark, ws.marker("staged"), digest)
     return ws
 

@@ -187,3 +187,42 @@ def test_revisions_merge_latest_delivery(spark, landing):
     assert (4, 1, 2009, 2500, 4) in merged and (28, 79, 2009, 1001000, 4) not in merged
     rev = rows(jobs.population_revisions(spark, landing), "CPRO", "MUN_NUMBER", "old_total", "new_total")
     assert rev == [(4, 1, 2400, 2500), (10, 1, None, 745)]
+
+
+def _raw_file_lines(ws, country, file_name):
+    import glob
+
+    folder = ws.raw().replace("file://", "").replace("file:", "") + f"/country={country}/file_name={file_name}"
+    out = []
+    for part in sorted(glob.glob(folder + "/part-*")):
+        with open(part, encoding="utf-8") as fh:
+            out.extend(fh.read().splitlines())
+    return out
+
+
+def test_land_raw_extracts_round_trip(spark, landing):
+    import csv
+
+    from statmart.sinks import workspace_for
+
+    log = {(r.country, r.file_name): (r.lines_written, r.quarantined, r.missing_cells) for r in jobs.land_raw_extracts(spark, landing).collect()}
+    ws = workspace_for(spark, landing)
+    pop = _raw_file_lines(ws, "XTST", "pobmun2009.csv")
+    assert pop[2] == "04,Álamo,001,La Vega,2.500,1.220,1.280"
+    assert len(pop) == 6 and not any("extra" in line for line in pop)
+    assert log[("XTST", "pobmun2009.csv")] == (6, 1, 1)
+    pop08 = _raw_file_lines(ws, "XTST", "pobmun2008.csv")
+    assert list(csv.reader([pop08[2]])) == [["04", "Álamo", "001", "Vega, La", "2.460", "1.200", "1.260"]]
+    assert log[("XTST", "pobmun2008.csv")] == (7, 0, 4)
+    sector = _raw_file_lines(ws, "XTST", "economic_sector_province.csv")
+    assert sector[0] == "provincias,sector,periodo,total"
+    assert [row for row in csv.reader(sector[1:])] == [
+        ["Total Nacional", "Industria", "2008T1", "15"],
+        ["04 Álamo", "Industria", "2008T1", "10"],
+        ["04 Álamo", "Industria", "2008T2", ".."],
+        ["04 Álamo", "Servicios", "2008T1", "71"],
+        ["10 - Brezo", "Industria", "2008T1", ""],
+        ["28: Cañada", "Industria", "2008T1", "20"],
+        ["28: Cañada", "Industria", "2008", "30"],
+    ]
+    assert log[("XTST", "economic_sector_province.csv")] == (8, 0, 1)
