@@ -394,9 +394,6 @@ def jdbc_export(spark: SparkSession, landing_dir: str, url: str | None = None) -
 
 # ----------------------------------------------------------------- history and revisions
 
-DEFAULT_CUTOFF = None
-
-
 def _default_moment():
     import datetime as _dt
 

@@ -1,12 +1,10 @@
-"""Reference SQL (DuckDB) for the monitoring, revision and history queries."""
+"""Independent DuckDB SQL stating the results of the monitoring, revision and history queries."""
 
 from statmart.plans.staging_sql import (
     ALL_POPULATION_CTE,
     CURRENT_POPULATION_CTE,
-    LABEL,
     SECTOR_ROWS_CTE,
     DEATH_ROWS_CTE,
-    YEAR_OF_FILE,
     label_code,
     label_name,
     population_cells_cte,
@@ -15,8 +13,6 @@ from statmart.plans.staging_sql import (
 from statmart.plans.warehouse_sql import BUILT_CTES, CHECK_CTES, LOADED_CTES
 from statmart.sources.deliveries_sql import CURRENT_DELIVERY_CTE
 
-_ = LABEL
-
 PROVINCE_LABEL_MAP_SQL = f"""
 WITH ok AS (SELECT fetch_id, country FROM fetch_log WHERE http_status = 200),
 labels AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the reports over the loaded warehouse, used to test the Spark plans.
+"""Independent DuckDB SQL stating the results of the reports over the loaded warehouse, used to test the Spark plans.
 
 ``l_<table>`` are the built tables restricted to the countries whose gate passed.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the staging queries, used to test the Spark plans.
+"""Independent DuckDB SQL stating the results of the staging queries, used to test the Spark plans.
 
 Fragments are common table expressions that later statements reuse; each ``*_SQL`` constant
 is a standalone query over the landing tables registered as views under their own names.

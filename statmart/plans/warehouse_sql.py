@@ -1,12 +1,10 @@
-"""Reference SQL (DuckDB) for the warehouse tables, checks and gate, used to test the Spark plans.
+"""Independent DuckDB SQL stating the results of the warehouse tables, checks and gate, used to test the Spark plans.
 
 The built tables are CTEs over the staging CTEs of :mod:`statmart.plans.staging_sql`; checks
 are generated from the table declarations of :mod:`statmart.plans.warehouse`.
 """
 
 from statmart.plans.staging_sql import (
-    CURRENT_POPULATION_CTE,
-    DEATH_ROWS_CTE,
     STAGED_SECTOR_CTE,
     STAGED_TERRITORY_CTE,
     population_cells_cte,
@@ -16,7 +14,6 @@ from statmart.plans.staging_sql import POPULATION_COLUMNS as _POP
 from statmart.plans.staging_sql import STAGED_DEATHS_CTE as _DEATHS
 from statmart.plans.warehouse import INT, TABLES, TEXT
 
-_ = DEATH_ROWS_CTE
 
 
 def _txt(c: str) -> str:
@@ -32,7 +29,6 @@ stage_population AS (
     WHERE MALE IS NOT NULL AND FEMALE IS NOT NULL AND MUN_NAME IS NOT NULL
       AND MUN_NUMBER IS NOT NULL AND CPRO IS NOT NULL AND CPRO_NAME IS NOT NULL
 ),{STAGED_TERRITORY_CTE}"""
-_unused = CURRENT_POPULATION_CTE
 
 BUILT_CTES = f"""{STAGING_CTES},
 terr_prep AS (

@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def write_replace(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> None:

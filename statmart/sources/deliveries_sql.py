@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the download-log queries, used to test the Spark plans.
+"""Independent DuckDB SQL stating the results of the download-log queries, used to test the Spark plans.
 
 Each constant is a standalone query over the landing tables registered as views under their
 own names (``fetch_log``, ``population_lines``, ...).
