@@ -148,13 +148,25 @@ def create_star_schema_sql(database: str, location: str | None = None) -> list[s
     loc = f" LOCATION '{location}'" if location else ""
     stmts = [f"CREATE DATABASE IF NOT EXISTS {database}{loc}"]
     for t in TABLES:
+        data_cols = ", ".join(f"{c.name} {c.type.upper()}" for c in t.columns if c.name != "COUNTRY")
         stmts.append(
-            f"CREATE TABLE IF NOT EXISTS {database}.{t.name} ({t.ddl_columns()}) "
+            f"CREATE TABLE IF NOT EXISTS {database}.{t.name} ({data_cols}, COUNTRY STRING) "
             "USING parquet PARTITIONED BY (COUNTRY)"
         )
     return stmts
 
 
+def create_star_schema(spark, database: str, location: str | None = None) -> list[str]:
+    """Create the warehouse database and its ten tables in the session catalog if absent.
+
+    Tables are Parquet, partitioned by COUNTRY. Returns the table names. Parquet tables do not
+    enforce keys or NOT NULL; the gate (:func:`warehouse_gate`) checks them before a load.
+    """
+    for stmt in create_star_schema_sql(database, location):
+        spark.sql(stmt)
+    return [t.name for t in TABLES]
+
+
 def to_declared_types(df: DataFrame, table: str) -> DataFrame:
     """Select a built table's columns in declared order, cast to the declared types."""
     t = TABLE_BY_NAME[table]

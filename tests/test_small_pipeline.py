@@ -226,3 +226,37 @@ def test_land_raw_extracts_round_trip(spark, landing):
         ["28: Cañada", "Industria", "2008", "30"],
     ]
     assert log[("XTST", "economic_sector_province.csv")] == (8, 0, 1)
+
+
+def test_create_star_schema_declares_ten_tables(spark):
+    from statmart.plans import warehouse as wh
+
+    location = tempfile.mkdtemp(prefix="statmart-db-")
+    names = wh.create_star_schema(spark, "statmart_schema_test", location)
+    assert len(names) == 10
+    cols = [c.name for c in spark.catalog.listColumns("statmart_schema_test.fact_deaths")]
+    assert cols == ["CPRO", "YEAR", "SEX", "DEATH_CAUSE_CODE", "TOTAL_DEATHS", "COUNTRY"]
+    assert wh.create_star_schema(spark, "statmart_schema_test", location) == names
+
+
+def test_landed_files_read_back_exactly(spark, landing):
+    from pyspark.sql import functions as F
+
+    from statmart.sinks import workspace_for
+    from statmart.sources import csv_files
+
+    jobs.land_raw_extracts(spark, landing)
+    ws = workspace_for(spark, landing)
+    lines = csv_files.read_landed_extracts(spark, ws.raw())
+    pop = lines.filter((F.col("country") == "XTST") & (F.col("file_name") == "pobmun2008.csv"))
+    cells = csv_files.csv_cells(pop, [f"c{i}" for i in range(1, 8)])
+    got = [tuple(r[f"c{i}"] for i in range(1, 8)) for r in cells.orderBy("line_no").collect()]
+    assert got[2] == ("04", "Álamo", "001", "Vega, La", "2.460", "1.200", "1.260")
+    assert [r.line_no for r in cells.orderBy("line_no").collect()] == list(range(1, 8))
+    sector = csv_files.csv_cells(
+        lines.filter((F.col("country") == "XTST") & (F.col("file_name") == "economic_sector_province.csv") & (F.col("line_no") > 1)),
+        ["provincias", "sector", "periodo", "total"],
+    )
+    assert [(r.line_no, r.provincias, r.total) for r in sector.orderBy("line_no").collect()][3:5] == [
+        (5, "04 Álamo", "71"), (6, "10 - Brezo", None),
+    ]
