@@ -8,7 +8,7 @@ from statmart.sources.deliveries import (
     late_landings,
     successful_fetches,
 )
-from statmart.sources.landing import Landing, read_landing
+from statmart.sources.landing import Landing, read_landing, read_stream
 
 __all__ = [
     "EXPECTED_FILES",
@@ -18,5 +18,6 @@ __all__ = [
     "fetch_outcomes",
     "late_landings",
     "read_landing",
+    "read_stream",
     "successful_fetches",
 ]
