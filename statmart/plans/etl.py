@@ -163,8 +163,12 @@ def transform_to_staging(spark: SparkSession, landing: Landing, ws: Workspace) -
         staged_sector=read_staging(spark, ws, "sector"),
         population_funnel=spark.read.parquet(ws.log("population_funnel")),
     )
-    write_replace(funnel, ws.log("row_funnel"))
-    write_replace(staged_counts(spark, ws), ws.log("staged_rows"))
+    run_concurrently(
+        {
+            "funnel": lambda: write_replace(funnel, ws.log("row_funnel")),
+            "counts": lambda: write_replace(staged_counts(spark, ws), ws.log("staged_rows")),
+        }
+    )
     for r in spark.read.parquet(ws.log("row_funnel")).filter(F.col("dataset") != "population").orderBy(
         "country", "dataset", "step_no"
     ).collect():
@@ -225,8 +229,8 @@ def build_from_staging(spark: SparkSession, ws: Workspace) -> dict[str, DataFram
     return build_tables(s["population"], s["territory"], s["sector"], s["deaths"])
 
 
-def load_status(tables: dict[str, DataFrame], staged: dict[str, DataFrame], gate: DataFrame) -> DataFrame:
-    """(country, table_name, rows, loaded) for every country with staged rows."""
+def table_counts(tables: dict[str, DataFrame], staged: dict[str, DataFrame]) -> DataFrame:
+    """(country, table_name, rows) for every country with staged rows and every table, zeros included."""
     countries = None
     for df in staged.values():
         c = df.select(F.col("COUNTRY").alias("country"))
@@ -242,20 +246,26 @@ def load_status(tables: dict[str, DataFrame], staged: dict[str, DataFrame], gate
         )
         counts = c if counts is None else counts.unionByName(c)
     names = countries.sparkSession.createDataFrame([(n,) for n in TABLE_NAMES], "table_name string")
-    failing = gate.select("country").distinct().withColumn("_failed", F.lit(True))
     return (
         countries.crossJoin(F.broadcast(names))
         .join(counts, ["country", "table_name"], "left")
-        .join(failing, "country", "left")
-        .select(
-            "country",
-            "table_name",
-            F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
-            F.col("_failed").isNull().alias("loaded"),
-        )
+        .select("country", "table_name", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"))
+    )
+
+
+def status_from_counts(counts: DataFrame, gate: DataFrame) -> DataFrame:
+    """Add ``loaded``: true for countries without a gate violation."""
+    failing = gate.select("country").distinct().withColumn("_failed", F.lit(True))
+    return counts.join(failing, "country", "left").select(
+        "country", "table_name", "rows", F.col("_failed").isNull().alias("loaded")
     )
 
 
+def load_status(tables: dict[str, DataFrame], staged: dict[str, DataFrame], gate: DataFrame) -> DataFrame:
+    """(country, table_name, rows, loaded) for every country with staged rows."""
+    return status_from_counts(table_counts(tables, staged), gate)
+
+
 def load_warehouse(spark: SparkSession, ws: Workspace) -> DataFrame:
     """Build, validate per country, and replace the rows of the countries that pass.
 
@@ -275,9 +285,14 @@ def load_warehouse(spark: SparkSession, ws: Workspace) -> DataFrame:
             {name: (lambda n=name: write_replace(plans[n], f"{run}/built/{n}")) for name in TABLE_NAMES}
         )
         tables = {name: spark.read.parquet(f"{run}/built/{name}") for name in TABLE_NAMES}
-        write_replace(warehouse_gate(tables), f"{run}/gate")
+        run_concurrently(
+            {
+                "gate": lambda: write_replace(warehouse_gate(tables), f"{run}/gate"),
+                "counts": lambda: write_replace(table_counts(tables, staged), f"{run}/counts"),
+            }
+        )
         gate = spark.read.parquet(f"{run}/gate")
-        write_replace(load_status(tables, staged, gate), f"{run}/status")
+        write_replace(status_from_counts(spark.read.parquet(f"{run}/counts"), gate), f"{run}/status")
         status = spark.read.parquet(f"{run}/status")
         passing = status.filter(F.col("loaded")).select(F.col("country").alias("COUNTRY")).distinct()
         def publish(name: str) -> None:
@@ -326,8 +341,12 @@ def land_raw_extracts(spark: SparkSession, landing: Landing, ws: Workspace) -> D
         .unionByName(raw.table_raw_lines(landing.sector_rows, cur.filter(F.col("dataset") == "sector"), raw.SECTOR_HEADER))
         .unionByName(raw.table_raw_lines(landing.death_rows, cur.filter(F.col("dataset") == "deaths"), raw.DEATHS_HEADER))
     )
-    raw.write_raw_files(lines, ws.raw())
-    write_replace(raw.landing_log(lines), ws.log("landing"))
+    run_concurrently(
+        {
+            "files": lambda: raw.write_raw_files(lines, ws.raw()),
+            "log": lambda: write_replace(raw.landing_log(lines), ws.log("landing")),
+        }
+    )
     out = spark.read.parquet(ws.log("landing"))
     for r in out.orderBy("country", "file_name").collect():
         log.info(
