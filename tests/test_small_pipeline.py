@@ -260,3 +260,18 @@ def test_landed_files_read_back_exactly(spark, landing):
     assert [(r.line_no, r.provincias, r.total) for r in sector.orderBy("line_no").collect()][3:5] == [
         (5, "04 Álamo", "71"), (6, "10 - Brezo", None),
     ]
+
+
+def test_changed_partitions_key_join_equals_multiset_difference(spark):
+    from statmart.plans.history import changed_partitions
+
+    cols = "COUNTRY string, CPRO int, MUN_NUMBER int, YEAR int, POPULATION_TOTAL int"
+    old = spark.createDataFrame(
+        [("X", 1, 1, 2020, 10), ("X", 1, 2, 2020, None), ("X", 1, 1, 2021, 5), ("X", 2, 1, 2022, 7), ("Y", 1, 1, 2020, 1)], cols
+    )
+    new = spark.createDataFrame(
+        [("X", 1, 1, 2020, 10), ("X", 1, 2, 2020, None), ("X", 1, 1, 2021, 6), ("X", 3, 1, 2023, 8), ("Y", 1, 1, 2020, 1)], cols
+    )
+    by_key = sorted(tuple(r) for r in changed_partitions(old, new, row_key=("COUNTRY", "CPRO", "MUN_NUMBER", "YEAR")).collect())
+    by_rows = sorted(tuple(r) for r in changed_partitions(old, new).collect())
+    assert by_key == by_rows == [("X", 2021, 1, 1), ("X", 2022, 1, 0), ("X", 2023, 0, 1)]
