@@ -18,11 +18,14 @@ Layout under the workspace root::
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from statmart.session import configure
+
 # Name of the workspace setting; when unset, the workspace goes under spark.checkpoint.dir.
 WORKSPACE_CONF = "statmart.workspace"
 
@@ -87,15 +90,22 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder jobs write to: ``statmart.workspace``, else ``spark.checkpoint.dir``."""
-    root = spark.conf.get(WORKSPACE_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The folder jobs write to: ``statmart.workspace``, else ``spark.checkpoint.dir``.
+
+    All executors must reach it. Only a local session, whose executors are its own process, may
+    go without either setting: it gets a temporary folder, kept in ``statmart.workspace``.
+    """
+    root = spark.conf.get(WORKSPACE_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
+    root = root or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "No shared folder to write to: set spark.checkpoint.dir (or statmart.workspace) "
-            "to a location every executor can reach."
-        )
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError(
+                "No shared folder to write to: set spark.checkpoint.dir (or statmart.workspace) "
+                "to a location every executor can reach."
+            )
+        root = tempfile.mkdtemp(prefix="statmart-")
+        spark.conf.set(WORKSPACE_CONF, root)
     return root.rstrip("/")
 
 
@@ -146,5 +156,6 @@ class Workspace:
 
 def workspace_for(spark: SparkSession, landing_dir: str) -> Workspace:
     """The workspace of one landing zone under the session's shared folder."""
+    configure(spark)
     key = hashlib.sha1(landing_dir.rstrip("/").encode()).hexdigest()[:16]
     return Workspace(f"{shared_root(spark)}/statmart/{key}")
