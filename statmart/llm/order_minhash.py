@@ -19,6 +19,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Sketches per document, and shingles per sketch.
 SKETCHES, PER_SKETCH = 24, 3
+#: Places of the bitmap that marks documents with candidates.
+MARKS = 1 << 23
 
 
 def labelled_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -99,13 +101,30 @@ def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"doc_id": keys[a:b], "content": content, "sketches": [order_sketches(p) if len(p) else None for p in parts]})
 
 
-def _shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        keys, texts = batch["doc_id"].to_numpy(), batch["text"].tolist()
-        for a, b in text_slices(texts):
-            shingles, count = labelled_shingles(texts[a:b])
-            parts = np.split(shingles.astype(np.uint32), np.cumsum(count)[:-1])
-            yield pd.DataFrame({"doc_id": keys[a:b], "shingles": [p.tobytes() for p in parts]})
+def _shingles_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id and shingles of the documents with one of the ids, and of few others.
+
+    The ids are marked in a bitmap of fixed size, so that the texts of other documents are passed
+    over where they are read and not shuffled. Further ids on a marked place do no harm.
+    """
+    place = F.pmod("doc_id", F.lit(MARKS))
+    bit = F.expr("shiftleft(1L, cast(place % 64 AS int))")
+    marks = ids.select(place.alias("place")).groupBy(F.expr("place div 64").alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    bitmap = np.zeros(MARKS // 64, np.int64)
+    bitmap[marks["at"]] = marks["bits"]
+    marked = np.unpackbits(bitmap.view(np.uint8), bitorder="little").view(bool)
+
+    def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch = batch[batch["doc_id"].notna()]
+            batch = batch[marked[batch["doc_id"].to_numpy(np.int64) % MARKS]]
+            keys, texts = batch["doc_id"].to_numpy(), batch["text"].tolist()
+            for a, b in text_slices(texts):
+                shingles, count = labelled_shingles(texts[a:b])
+                parts = np.split(shingles.astype(np.uint32), np.cumsum(count)[:-1])
+                yield pd.DataFrame({"doc_id": keys[a:b], "shingles": [p.tobytes() for p in parts]})
+
+    return docs.mapInPandas(shingle, "doc_id long, shingles binary")
 
 
 @F.pandas_udf(T.BooleanType())
@@ -139,14 +158,16 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     pairs = shared.join(hubs, ["sketch", "i"]).where("node <> hub").groupBy("node", "hub").agg(F.count("*").alias("n"))
     pairs = written(pairs, spark, "duplicates-pairs")
 
+    paired = pairs.select(F.col("node").alias("doc_id")).unionByName(pairs.select(F.col("hub").alias("doc_id")))
+    shingles = written(_shingles_of(docs, paired), spark, "duplicates-shingles")
     best = pairs.groupBy("node").agg(F.max_by("hub", F.struct("n", -F.col("hub"))).alias("hub"))
-    links = written(_verified(docs, best), spark, "duplicates-links")
+    links = written(_verified(shingles, best), spark, "duplicates-links")
     classes = connected_components(spark, links)
     rest = pairs.join(best, ["node", "hub"], "left_anti")
     for side in ("node", "hub"):
         rest = rest.join(classes.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root")), side, "left")
     apart = F.coalesce("node_root", "node") != F.coalesce("hub_root", "hub")
-    more = written(_verified(docs, rest.where(apart).select("node", "hub")), spark, "duplicates-links")
+    more = written(_verified(shingles, rest.where(apart).select("node", "hub")), spark, "duplicates-links")
     if not more.isEmpty():
         classes = connected_components(spark, classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
@@ -155,10 +176,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return found.select("doc_id", F.when(F.col("told"), F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id"))
 
 
-def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def _verified(shingles: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (node, hub) of similar texts, as a and b."""
-    wanted = pairs.select(F.col("node").alias("doc_id")).unionByName(pairs.select(F.col("hub").alias("doc_id"))).distinct()
-    shingles = docs.join(wanted, "doc_id", "left_semi").mapInPandas(_shingled, "doc_id long, shingles binary")
     one = shingles.select(F.col("doc_id").alias("node"), F.col("shingles").alias("left"))
     other = shingles.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("right"))
     return pairs.join(one, "node").join(other, "hub").where(_similar("left", "right")).select(F.col("node").alias("a"), F.col("hub").alias("b"))
