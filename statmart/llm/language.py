@@ -15,17 +15,17 @@ UNDETERMINED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 
 
-def train_language_model(rows: DataFrame, key: str = "doc_id", per_language: int = 1000) -> LinearModel:
-    """Fit a sparse multinomial logistic regression on `text` and `lang` of the given rows.
+def train_language_model(docs: DataFrame, per_language: int = 1000) -> LinearModel:
+    """Fit a sparse multinomial logistic regression on `text` and `lang` of the given documents.
 
     Features are TF-IDF weighted character 1- to 3-grams. Document frequencies are counted over
-    all rows; the weights are fitted on about `per_language` rows of each language, chosen by the
-    hash of their key, and the temperature on a fifth of those. Rows without a language or a text
+    all of them; the weights are fitted on about `per_language` of each language, chosen by the
+    hash of their id, and the temperature on a fifth of those. Rows without a language or a text
     teach nothing.
     """
     space = NgramSpace(characters=(1, 2, 3))
-    known = rows.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sample = labelled_sample(known, "lang", key, per_language, per_class=True)
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    sample = labelled_sample(known, known, "lang", per_language, per_class=True)
     return train(space, sample["text"].tolist(), sample["lang"].tolist(), document_frequencies(known, space))
 
 

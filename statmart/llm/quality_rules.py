@@ -18,13 +18,14 @@ MIN_PROBABILITY = 0.5
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def train_quality_model(rows: DataFrame, key: str = "doc_id", most: int = 8000) -> LinearModel:
-    """Fit hashed word and character n-gram logistic regression on `text` and `quality` (0 or 1).
+def train_quality_model(labels: DataFrame, docs: DataFrame, most: int = 8000) -> LinearModel:
+    """Fit hashed word and character n-gram logistic regression on labelled documents.
 
-    The examples are about `most` rows chosen by the hash of their key; a fifth of them calibrates
-    the probabilities. Rows without a label or a text teach nothing.
+    `labels` has doc_id and `quality` (0 or 1), `docs` has doc_id and `text`. The examples are about
+    `most` labelled documents chosen by the hash of their id; a fifth of them calibrates the
+    probabilities. Rows without a label or a text teach nothing.
     """
-    sample = labelled_sample(rows, "quality", key, most, per_class=False)
+    sample = labelled_sample(labels, docs, "quality", most)
     space = NgramSpace(characters=(2, 3), words=True, lower_case=False)
     return train(space, sample["text"].tolist(), sample["quality"].tolist())
 

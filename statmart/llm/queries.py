@@ -58,7 +58,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Word statistics of every document and whether it is good enough to keep."""
     docs = _documents(spark, folder).select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
-    judged = judge_quality(docs, train_quality_model(docs.join(labels, "doc_id")))
+    judged = judge_quality(docs, train_quality_model(labels, docs))
     return judged.select("doc_id", *STATISTICS, "base_failed", "kept", "quality_score")
 
 
@@ -74,7 +74,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that a reader would call a document toxic, from labels of four fifths of them."""
     docs = _documents(spark, folder).select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    model = train_toxicity_model(docs.where(_fold(5) != 0).join(labels, "doc_id"), docs)
+    model = train_toxicity_model(labels.where(_fold(5) != 0), docs)
     found = score_toxicity(docs, model)
     predicted = (F.col("toxic_score") >= 0.5).cast("int")
     return found.select("doc_id", (_fold(5) == 0).alias("held_out"), F.col("toxic_score").alias("score"), predicted.alias("predicted"), F.col("toxic_evidence").alias("evidence"))

@@ -150,7 +150,7 @@ def telling_terms(texts: list[str], labels: np.ndarray, least: float = 25.0) ->
     for a, b in text_slices(texts):
         block, found = _terms(texts[a:b])
         for hashes, at in found:
-            text = block.text_of(at) + a
+            text = (block.text_of(at) + a).astype(np.int32)
             once = np.unique(mixed(hashes + mixed(text.astype(np.uint64))), return_index=True)[1]
             terms_met.append(hashes[once])
             texts_met.append(text[once])
@@ -163,18 +163,19 @@ def telling_terms(texts: list[str], labels: np.ndarray, least: float = 25.0) ->
     return terms[(n >= 5) & (bad > 3 * n * share) & ((bad - n * share) ** 2 >= least * np.maximum(spread, 1e-9)) & (spread > 0)]
 
 
-def train_toxicity_model(rows: DataFrame, corpus: DataFrame, key: str = "doc_id", most: int = 12_000) -> ToxicityModel:
-    """Index labelled examples (`text`, `toxic` 0 or 1) for scoring by their nearest neighbours.
+def train_toxicity_model(labels: DataFrame, docs: DataFrame, most: int = 8000) -> ToxicityModel:
+    """Index labelled examples for scoring documents by their nearest neighbours.
 
-    Examples are about `most` of the given rows, chosen by the hash of their key. Terms are words
-    and word beginnings that are over three times as common in the toxic examples; their document frequencies
-    are counted over all of `corpus`. Rows without a label or a text teach nothing.
+    `labels` has doc_id and `toxic` (0 or 1), `docs` has doc_id and `text`. Examples are about
+    `most` labelled documents, chosen by the hash of their id. Terms are words and word beginnings
+    that are over three times as common in the toxic examples; their document frequencies are
+    counted over all of `docs`. Rows without a label or a text teach nothing.
     """
-    sample = labelled_sample(rows, "toxic", key, most, per_class=False)
-    texts, labels = sample["text"].tolist(), sample["toxic"].to_numpy(np.int64)
-    space = TermSpace(telling_terms(texts, labels) if len(texts) else np.zeros(0, np.uint64))
-    found, n = document_frequencies(corpus, space) if space.size else (np.zeros(0), 0)
-    return ToxicityModel(space, np.log((n + 1) / (found + 1)) + 0.1, sample[key].to_numpy(), texts, labels)
+    sample = labelled_sample(labels, docs, "toxic", most)
+    texts, marks = sample["text"].tolist(), sample["toxic"].to_numpy(np.int64)
+    space = TermSpace(telling_terms(texts, marks) if len(texts) else np.zeros(0, np.uint64))
+    found, n = document_frequencies(docs, space) if space.size else (np.zeros(0), 0)
+    return ToxicityModel(space, np.log((n + 1) / (found + 1)) + 0.1, sample["doc_id"].to_numpy(), texts, marks)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
