@@ -17,7 +17,7 @@ from statmart.llm.toxicity import score_toxicity, train_toxicity_model
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that are less likely toxic than not."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    model = train_toxicity_model(docs.select("doc_id", "text").join(labels, "doc_id"), docs)
+    model = train_toxicity_model(labels, docs)
     return score_toxicity(docs, model).where("toxic_score < 0.5").select(docs.columns)
 
 
