@@ -86,6 +86,15 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"word": found.view(np.int64), "n": n})
 
 
+def _cells(context: int, pairs: np.ndarray, single: np.ndarray) -> pd.DataFrame:
+    """One context's pairs with common words, those of like counts together, with their mean counts."""
+    met = np.flatnonzero(pairs)
+    n, c1 = pairs[met].astype(float), single[met].astype(float)
+    cell, number = np.unique(np.round(8 * np.log2(c1)) * 1000 + np.round(8 * np.log2(n)), return_inverse=True)
+    total, mean = np.bincount(number, n, len(cell)), lambda x: np.bincount(number, n * x, len(cell))
+    return pd.DataFrame({"context": float(context), "n": total, "c1": mean(c1) / total, "c2": mean(n) / total})
+
+
 def mixture_weights(cells: pd.DataFrame, buckets: int, rounds: int = 50) -> np.ndarray:
     """Weights of bigram, unigram and uniform estimates per bucket, by expectation-maximisation.
 
@@ -157,13 +166,11 @@ def score_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     uncommon = uncommon.withColumn("c2", F.sum(trained).over(Window.partitionBy("word", "context")))
     uncommon = written(uncommon.groupBy("doc_id", "train", "context", "c1", "c2").agg(F.count("*").alias("n")), spark, "lm-tokens")
 
-    # Held-out counts: common pairs from their table, the others in cells of an eighth of an octave.
+    # Held-out counts, in cells of an eighth of an octave.
     octave = lambda c: F.round(8 * F.log2(F.col(c)))
     cells = uncommon.where("train").groupBy("context", octave("c1").alias("a"), octave("c2").alias("b"))
     cells = cells.agg(F.sum("n").alias("n"), F.expr("sum(n * c1) / sum(n)").alias("c1"), F.expr("sum(n * c2) / sum(n)").alias("c2")).toPandas()
-    at, word = np.nonzero(double[:, :-1])
-    known = pd.DataFrame({"context": at, "n": double[at, word], "c1": single[word], "c2": double[at, word]})
-    cells = pd.concat([cells[["context", "n", "c1", "c2"]].astype(float), known])
+    cells = pd.concat([cells[["context", "n", "c1", "c2"]].astype(float), *(_cells(k, row[:-1], single) for k, row in enumerate(double))])
     row = cells["context"].to_numpy(int)
     cells = cells.assign(bucket=bucket[row], p2=(cells["c2"] - 1) / np.maximum(context[row] - 1, 1), p1=(cells["c1"] - 1) / max(total - 1, 1), p0=1 / (distinct + 1))
     mixture = mixture_weights(cells, int(bucket.max()) + 1)[bucket]
