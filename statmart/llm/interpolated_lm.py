@@ -130,7 +130,7 @@ def score_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     seen = docs.where("train").select("text")
     words = written(seen.mapInPandas(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), spark, "lm-words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = words.orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
+    common = words.orderBy(F.desc("n"), "word").limit(COMMON).toArrow().to_pandas()
     lexicon = Lexicon(common["word"].to_numpy(np.int64).view(np.uint64))
     single = common["n"].to_numpy(np.int64)
     size = lexicon.size + 1  # the last column counts the context with any word that is not common
@@ -143,7 +143,7 @@ def score_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
         met = np.flatnonzero(found)
         yield pd.DataFrame({"pair": met, "n": found[met]})
 
-    counted = seen.mapInPandas(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    counted = seen.mapInPandas(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     double = np.zeros((CONTEXTS + 2) * size, np.int32 if total < 1 << 31 else np.int64)
     double[counted["pair"]] = counted["n"]
     double = double.reshape(CONTEXTS + 2, size)
@@ -169,7 +169,7 @@ def score_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     # Held-out counts, in cells of an eighth of an octave.
     octave = lambda c: F.round(8 * F.log2(F.col(c)))
     cells = uncommon.where("train").groupBy("context", octave("c1").alias("a"), octave("c2").alias("b"))
-    cells = cells.agg(F.sum("n").alias("n"), F.expr("sum(n * c1) / sum(n)").alias("c1"), F.expr("sum(n * c2) / sum(n)").alias("c2")).toPandas()
+    cells = cells.agg(F.sum("n").alias("n"), F.expr("sum(n * c1) / sum(n)").alias("c1"), F.expr("sum(n * c2) / sum(n)").alias("c2")).toArrow().to_pandas()
     cells = pd.concat([cells[["context", "n", "c1", "c2"]].astype(float), *(_cells(k, row[:-1], single) for k, row in enumerate(double))])
     row = cells["context"].to_numpy(int)
     cells = cells.assign(bucket=bucket[row], p2=(cells["c2"] - 1) / np.maximum(context[row] - 1, 1), p1=(cells["c1"] - 1) / max(total - 1, 1), p0=1 / (distinct + 1))

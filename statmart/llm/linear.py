@@ -100,7 +100,7 @@ def document_frequencies(texts: DataFrame, space: NgramSpace) -> tuple[np.ndarra
         yield pd.DataFrame({"code": met, "n": found[met]})
 
     rows = texts.select("text").where("text IS NOT NULL").mapInPandas(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    got = rows.toPandas()
+    got = rows.toArrow().to_pandas()
     out = np.zeros(space.size + 1)
     out[got["code"]] = got["n"]
     return out[:-1], int(out[-1])

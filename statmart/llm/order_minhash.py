@@ -109,7 +109,7 @@ def _shingles_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """
     place = F.pmod("doc_id", F.lit(MARKS))
     bit = F.expr("shiftleft(1L, cast(place % 64 AS int))")
-    marks = ids.select(place.alias("place")).groupBy(F.expr("place div 64").alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    marks = ids.select(place.alias("place")).groupBy(F.expr("place div 64").alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow().to_pandas()
     bitmap = np.zeros(MARKS // 64, np.int64)
     bitmap[marks["at"]] = marks["bits"]
     marked = np.unpackbits(bitmap.view(np.uint8), bitorder="little").view(bool)

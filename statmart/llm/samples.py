@@ -23,4 +23,4 @@ def labelled_sample(labels: DataFrame, docs: DataFrame, label: str, most: int, p
     share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, most / (n if per_class else total))))
     chosen = labels.where(spot < share[F.col(label)])  # at most some `most` rows per class: small enough to broadcast
     texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
-    return texts.select("doc_id", "text", label).toPandas().sort_values(["doc_id", "text"], ignore_index=True)
+    return texts.select("doc_id", "text", label).toArrow().to_pandas().sort_values(["doc_id", "text"], ignore_index=True)
