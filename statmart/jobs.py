@@ -43,6 +43,7 @@ def ensure_staged(spark: SparkSession, landing_dir: str) -> Workspace:
     ws = workspace_for(spark, landing_dir)
     digest = _digest(spark, landing_dir)
     if read_text(spark, ws.marker("staged")) != digest:
+        write_text(spark, ws.marker("staged"), "")  # a run that stops must not pass for a finished one
         etl.transform_to_staging(spark, read_landing(spark, landing_dir), ws)
         write_text(spark, ws.marker("staged"), digest)
     return ws
@@ -51,13 +52,21 @@ def ensure_staged(spark: SparkSession, landing_dir: str) -> Workspace:
 def ensure_loaded(spark: SparkSession, landing_dir: str) -> Workspace:
     """Make sure the warehouse reflects the landing zone (staging, then load); return the workspace."""
     ws = ensure_staged(spark, landing_dir)
-    digest = _digest(spark, landing_dir)
-    if read_text(spark, ws.marker("loaded")) != digest:
-        etl.load_warehouse(spark, ws)
-        write_text(spark, ws.marker("loaded"), digest)
+    staged = read_text(spark, ws.marker("staged"))
+    if read_text(spark, ws.marker("loaded")) != staged:
+        _load(spark, ws)
     return ws
 
 
+def _load(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """Load the warehouse and mark it with the state of the landing zone that staging started from."""
+    staged = read_text(spark, ws.marker("staged"))
+    write_text(spark, ws.marker("loaded"), "")
+    out = etl.load_warehouse(spark, ws)
+    write_text(spark, ws.marker("loaded"), staged)
+    return out
+
+
 def _staged(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
     return etl.staged_tables(spark, ensure_staged(spark, landing_dir))
 
@@ -151,9 +160,11 @@ def stage_deaths(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def transform_to_staging(spark: SparkSession, landing_dir: str) -> DataFrame:
+    digest = _digest(spark, landing_dir)  # before any input is read
     L, ws = _landing(spark, landing_dir)
+    write_text(spark, ws.marker("staged"), "")
     out = etl.transform_to_staging(spark, L, ws)
-    write_text(spark, ws.marker("staged"), _digest(spark, landing_dir))
+    write_text(spark, ws.marker("staged"), digest)
     return out
 
 
@@ -267,10 +278,7 @@ def population_trend(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def load_warehouse(spark: SparkSession, landing_dir: str) -> DataFrame:
-    ws = ensure_staged(spark, landing_dir)
-    out = etl.load_warehouse(spark, ws)
-    write_text(spark, ws.marker("loaded"), _digest(spark, landing_dir))
-    return out
+    return _load(spark, ensure_staged(spark, landing_dir))
 
 
 # -------------------------------------------------------------------- reports (loaded)
@@ -365,9 +373,11 @@ def land_raw_extracts(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def refresh_end_to_end(spark: SparkSession, landing_dir: str) -> DataFrame:
+    digest = _digest(spark, landing_dir)  # before any input is read
     L, ws = _landing(spark, landing_dir)
+    for name in ("staged", "loaded"):
+        write_text(spark, ws.marker(name), "")
     out = etl.refresh_end_to_end(spark, L, ws)
-    digest = _digest(spark, landing_dir)
     write_text(spark, ws.marker("staged"), digest)
     write_text(spark, ws.marker("loaded"), digest)
     return out

@@ -23,6 +23,8 @@ LEVEL_OBSERVED = "observed"
 LEVEL_GROUP = "group"
 LEVEL_SCOPE = "country"
 LEVEL_NONE = "none"
+#: Sums are taken in decimals, so that the order of rows can't tip a mean that ends in a half.
+EXACT = "decimal(28,10)"
 
 
 def impute_mean_cascade(
@@ -43,7 +45,7 @@ def impute_mean_cascade(
     keys = scope_cols + group_cols
     v = F.col(value)
     stats = df.groupBy(*keys).agg(
-        F.sum(v).alias("_s"),
+        F.sum(v.cast(EXACT)).cast("double").alias("_s"),
         F.count(v).alias("_n_obs"),
         F.count(F.lit(1)).alias("_n"),
     )
@@ -55,9 +57,11 @@ def impute_mean_cascade(
     scope = stats.groupBy(*scope_cols).agg(
         F.try_divide(
             F.sum(
-                F.col("_s")
-                + F.when(fillable, filled_rows * F.try_divide("_s", "_n_obs")).otherwise(0.0)
-            ),
+                (
+                    F.col("_s")
+                    + F.when(fillable, filled_rows * F.try_divide("_s", "_n_obs")).otherwise(0.0)
+                ).cast(EXACT)
+            ).cast("double"),
             F.sum(F.col("_n_obs") + filled_rows),
         ).alias("_scope_mean")
     )

@@ -82,8 +82,8 @@ def read_staging(spark: SparkSession, ws: Workspace, dataset: str) -> DataFrame:
 
 
 def staged_tables(spark: SparkSession, ws: Workspace) -> dict[str, DataFrame]:
-    """The four staging tables; raises :class:`MissingInputError` if one is absent."""
-    missing = [d for d in STAGING_DATASETS if not path_exists(spark, ws.staging(d))]
+    """The four staging tables; raises :class:`MissingInputError` if one is absent or was not written to its end."""
+    missing = [d for d in STAGING_DATASETS if not path_exists(spark, f"{ws.staging(d)}/_SUCCESS")]
     if missing:
         raise MissingInputError(f"staging tables missing: {', '.join(missing)}")
     return {d: read_staging(spark, ws, d) for d in STAGING_DATASETS}

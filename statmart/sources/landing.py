@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from statmart.session import configure
+
 FETCH_LOG_SCHEMA = T.StructType(
     [
         T.StructField("fetch_id", T.LongType()),
@@ -97,41 +99,14 @@ def table_path(landing_dir: str, name: str) -> str:
 ROW_TABLES = ("population_lines", "sector_rows", "death_rows")
 
 
-def read_table(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, landing_dir: str, name: str, tasks: int | None = None) -> DataFrame:
     """Read one landing table with its declared schema.
 
-    Raw row tables are spread over the cluster when their scan is narrower than its
-    parallelism (a few large files or row groups give a few scan tasks, and parsing is
-    per-row work); a scan that is already wide enough is left as it is.
+    ``tasks`` deals the rows of raw row tables to that many tasks, for tables stored in fewer row
+    groups than the cluster has cores; without it they are read as they are stored.
     """
-    path = table_path(landing_dir, name)
-    df = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return spread(df, path) if name in ROW_TABLES else df
-
-
-# Below this many input bytes per core, spreading a scan costs more than it saves.
-SPREAD_MIN_BYTES_PER_TASK = 1 << 20
-
-
-def spread(df: DataFrame, path: str) -> DataFrame:
-    """Round-robin repartition a scan that is narrower than the cluster and worth spreading.
-
-    Only the planned scan's partition count and the input's size are inspected (no job
-    runs). A wide input, the normal case at scale, is returned unchanged, so no shuffle is
-    added there; neither is a small one, whose parsing is cheaper than a shuffle.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    scan_tasks = df.rdd.getNumPartitions()
-    if scan_tasks >= cores:
-        return df
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    size = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength()
-    target = min(cores, int(size // SPREAD_MIN_BYTES_PER_TASK))
-    if target <= scan_tasks:
-        return df
-    return df.repartition(target)
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(landing_dir, name))
+    return df.repartition(tasks) if tasks and name in ROW_TABLES else df
 
 
 @dataclass(frozen=True)
@@ -159,9 +134,10 @@ class Landing:
         )
 
 
-def read_landing(spark: SparkSession, landing_dir: str) -> Landing:
-    """Open the landing zone at ``landing_dir``."""
-    return Landing(**{name: read_table(spark, landing_dir, name) for name in SCHEMAS})
+def read_landing(spark: SparkSession, landing_dir: str, tasks: int | None = None) -> Landing:
+    """Open the landing zone at ``landing_dir``; ``tasks`` as in :func:`read_table`."""
+    configure(spark)
+    return Landing(**{name: read_table(spark, landing_dir, name, tasks) for name in SCHEMAS})
 
 
 def read_stream(spark: SparkSession, path: str, name: str) -> DataFrame:
