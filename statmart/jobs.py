@@ -503,7 +503,7 @@ def data_quality_scorecard(spark: SparkSession, landing_dir: str) -> DataFrame:
     L = read_landing(spark, landing_dir)
     ws = ensure_loaded(spark, landing_dir)
     staged = etl.staged_tables(spark, ws)
-    status = spark.read.schema(etl.LOAD_STATUS_SCHEMA).parquet(ws.load_status())
+    status = etl.read_load_status(spark, ws)
     gate = spark.read.schema("country string, check string, table_name string, violations bigint").parquet(
         ws.log("warehouse_gate")
     )

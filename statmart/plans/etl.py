@@ -11,7 +11,9 @@ is built, and the gate's verdict is written before any warehouse table is touche
 
 from __future__ import annotations
 
+import json
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,16 +22,14 @@ from pyspark.sql import types as T
 from statmart.plans import monitoring as mon
 from statmart.plans import staging as st
 from statmart.plans.warehouse import (
-    DIMENSIONS,
-    FACTS,
     TABLE_BY_NAME,
     TABLE_NAMES,
     build_tables,
     to_declared_types,
     warehouse_gate,
 )
-from statmart.sinks.tables import clear_partitions, write_partitions, write_replace
-from statmart.sinks.workspace import Workspace, path_exists, remove_own_path
+from statmart.sinks.tables import write_partitions, write_replace
+from statmart.sinks.workspace import Workspace, path_exists, read_text, remove_own_path, replace_text
 from statmart.sources.landing import Landing
 
 log = logging.getLogger("statmart")
@@ -199,19 +199,41 @@ def warehouse_schema(table: str) -> T.StructType:
     return T.StructType([T.StructField(c.name, T._parse_datatype_string(c.type)) for c in t.columns])
 
 
+def current_loads(spark: SparkSession, ws: Workspace) -> dict:
+    """The pointer to what readers see: the latest `load`, and for each of the `countries` the load that holds its rows."""
+    return json.loads(read_text(spark, ws.current_loads()) or '{"load": null, "countries": {}}')
+
+
 def read_warehouse(spark: SparkSession, ws: Workspace, table: str) -> DataFrame:
-    """A stored warehouse table (all countries ever loaded), columns in declared order."""
-    path = ws.warehouse(table)
+    """A stored warehouse table (all countries ever loaded), columns in declared order.
+
+    Every load keeps its rows in partitions of its own, so the filter reads only the folders of
+    each country's current load.
+    """
     schema = warehouse_schema(table)
-    if not path_exists(spark, path):
+    by_load: dict[str, list[str]] = {}
+    for country, load in current_loads(spark, ws)["countries"].items():
+        by_load.setdefault(load, []).append(country)
+    if not by_load or not path_exists(spark, ws.warehouse(table)):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    current = F.lit(False)
+    for load, countries in by_load.items():
+        current |= (F.col("LOAD_ID") == load) & F.col("COUNTRY").isin(countries)
+    stored = T.StructType([*schema.fields, T.StructField("LOAD_ID", T.StringType())])
+    return spark.read.schema(stored).parquet(ws.warehouse(table)).filter(current).select(*schema.fieldNames())
+
+
+def read_load_status(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """(country, table_name, rows, loaded) of the latest load."""
+    load = current_loads(spark, ws)["load"]
+    if load is None:
+        return spark.createDataFrame([], LOAD_STATUS_SCHEMA)
+    return spark.read.schema(LOAD_STATUS_SCHEMA).parquet(ws.load_status(load))
 
 
 def loaded_countries(spark: SparkSession, ws: Workspace) -> DataFrame:
     """Countries that the latest load loaded."""
-    status = spark.read.schema(LOAD_STATUS_SCHEMA).parquet(ws.load_status())
-    return status.filter(F.col("loaded")).select(F.col("country").alias("COUNTRY")).distinct()
+    return read_load_status(spark, ws).filter(F.col("loaded")).select(F.col("country").alias("COUNTRY")).distinct()
 
 
 def loaded_table(spark: SparkSession, ws: Workspace, table: str) -> DataFrame:
@@ -271,11 +293,10 @@ def load_warehouse(spark: SparkSession, ws: Workspace) -> DataFrame:
 
     Fails before writing anything if a staging table is missing. The ten tables are built
     once into this run's scratch folder, so the checks, the row counts and the final writes
-    all read small written tables instead of rebuilding them from staging. The gate's verdict
-    is written before any warehouse table is touched; then the tables are written in
-    foreign-key order (dimensions before facts), each replacing only the COUNTRY partitions of
-    passing countries. Failing countries keep their previous rows. The load status is written
-    last.
+    all read small written tables instead of rebuilding them from staging. The rows of passing
+    countries are then written beside those of earlier loads, which readers see until one
+    pointer is switched at the end. So a load that stops at any point changes nothing, and
+    failing countries keep their previous rows. Earlier loads stay on disk.
     """
     staged = staged_tables(spark, ws)
     plans = build_tables(staged["population"], staged["territory"], staged["sector"], staged["deaths"])
@@ -295,33 +316,28 @@ def load_warehouse(spark: SparkSession, ws: Workspace) -> DataFrame:
         write_replace(status_from_counts(spark.read.parquet(f"{run}/counts"), gate), f"{run}/status")
         status = spark.read.parquet(f"{run}/status")
         passing = status.filter(F.col("loaded")).select(F.col("country").alias("COUNTRY")).distinct()
-        def publish(name: str) -> None:
+        load = uuid.uuid4().hex
+
+        def store(name: str) -> None:
             rows = to_declared_types(tables[name], name).join(passing, "COUNTRY", "left_semi")
-            write_partitions(rows, ws.warehouse(name), ["COUNTRY"])
-
-        # Dimensions before the facts that reference them; tables within a group in parallel.
-        for group in (DIMENSIONS, FACTS):
-            run_concurrently({name: (lambda n=name: publish(n)) for name in group})
-        emptied = status.filter(F.col("loaded") & (F.col("rows") == 0)).collect()
-        for r in emptied:
-            clear_partitions(spark, ws.warehouse(r.table_name), _ddl(r.table_name), ["COUNTRY"], [(r.country,)])
-        write_replace(status, ws.load_status())
+            write_partitions(rows.withColumn("LOAD_ID", F.lit(load)), ws.warehouse(name), ["LOAD_ID", "COUNTRY"])
+
+        run_concurrently({name: (lambda n=name: store(n)) for name in TABLE_NAMES})
+        write_replace(status, ws.load_status(load))
+        countries = current_loads(spark, ws)["countries"] | {r.COUNTRY: load for r in passing.collect()}
+        replace_text(spark, ws.current_loads(), json.dumps({"load": load, "countries": countries}))
         write_replace(gate, ws.log("warehouse_gate"))
         for r in mon.count_population_duplicates(staged["population"]).collect():
             if r.duplicates:
                 log.warning("population %s: %d repeated rows merged", r.COUNTRY, r.duplicates)
     finally:
         remove_own_path(spark, run)
-    status = spark.read.schema(LOAD_STATUS_SCHEMA).parquet(ws.load_status())
+    status = read_load_status(spark, ws)
     for r in status.orderBy("country", "table_name").collect():
         log.info("load %s %s: %d rows, loaded=%s", r.country, r.table_name, r.rows, r.loaded)
     return status
 
 
-def _ddl(table: str) -> str:
-    return ", ".join(f"{c.name} {c.type}" for c in TABLE_BY_NAME[table].columns)
-
-
 # ------------------------------------------------------------------------------ landing
 
 
@@ -390,4 +406,4 @@ def refresh_end_to_end(spark: SparkSession, landing: Landing, ws: Workspace) ->
     finally:
         runs = spark.createDataFrame(records, "stage string, started_at timestamp, ended_at timestamp, status string")
         runs.write.mode("append").parquet(ws.log("refresh_runs"))
-    return spark.read.schema(LOAD_STATUS_SCHEMA).parquet(ws.load_status())
+    return read_load_status(spark, ws)

@@ -9,8 +9,9 @@ Layout under the workspace root::
     raw/<country>/<file_name>            comma-separated raw extracts
     staging/<dataset>                    typed staging tables (Parquet)
     quarantine/population_lines          over-long population lines
-    warehouse/<table>                    ten warehouse tables, partitioned by COUNTRY
-    warehouse/_load_status               per (country, table): rows built, loaded or not
+    warehouse/<table>                    ten warehouse tables, partitioned by LOAD_ID and COUNTRY
+    warehouse/_load_status/<load>        per (country, table): rows built, loaded or not
+    warehouse/_current_loads.json        the load that readers see for each country
     logs/<name>                          job logs (null counts, row funnel, shapes)
     runs/<run_id>/...                    scratch of one run, removed by that run
 """
@@ -59,6 +60,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small text file in one step: readers see the old text or the new one."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    jvm = spark.sparkContext._jvm
+    fs, source = _jvm_path(spark, draft)
+    hadoop = jvm.org.apache.hadoop.fs
+    how = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    how[0] = hadoop.Options.Rename.OVERWRITE
+    target = fs.makeQualified(hadoop.Path(path))
+    hadoop.FileContext.getFileContext(target.toUri(), fs.getConf()).rename(fs.makeQualified(source), target, how)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, p = _jvm_path(spark, path)
     if not fs.exists(p):
@@ -127,8 +141,11 @@ class Workspace:
     def warehouse(self, table: str) -> str:
         return f"{self.root}/warehouse/{table}"
 
-    def load_status(self) -> str:
-        return f"{self.root}/warehouse/_load_status"
+    def load_status(self, load: str) -> str:
+        return f"{self.root}/warehouse/_load_status/{load}"
+
+    def current_loads(self) -> str:
+        return f"{self.root}/warehouse/_current_loads.json"
 
     def log(self, name: str) -> str:
         return f"{self.root}/logs/{name}"

@@ -3,7 +3,7 @@
 import os
 
 from statmart import jobs
-from statmart.plans import history
+from statmart.plans import etl, history
 from statmart.plans import staging as st
 from statmart.sinks import workspace_for
 from statmart.sources import read_landing
@@ -57,4 +57,7 @@ def test_partitioned_facts_prune_on_country_and_year(spark, sf001):
 
 def test_warehouse_partitions_by_country(spark, sf001):
     ws = jobs.ensure_loaded(spark, sf001)
-    assert os.path.isdir(ws.warehouse("fact_population_municipality").replace("file:", "") + "/COUNTRY=XAET")
+    load = etl.current_loads(spark, ws)["countries"]["XAET"]
+    assert os.path.isdir(ws.warehouse("fact_population_municipality").replace("file:", "") + f"/LOAD_ID={load}/COUNTRY=XAET")
+    plan = plan_of(etl.read_warehouse(spark, ws, "fact_population_municipality"))
+    assert "(LOAD_ID" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]

@@ -275,3 +275,33 @@ def test_changed_partitions_key_join_equals_multiset_difference(spark):
     by_key = sorted(tuple(r) for r in changed_partitions(old, new, row_key=("COUNTRY", "CPRO", "MUN_NUMBER", "YEAR")).collect())
     by_rows = sorted(tuple(r) for r in changed_partitions(old, new).collect())
     assert by_key == by_rows == [("X", 2021, 1, 1), ("X", 2022, 1, 0), ("X", 2023, 0, 1)]
+
+
+def test_a_load_that_stops_halfway_shows_only_old_tables(spark, monkeypatch):
+    ws = Workspace(os.path.join(tempfile.mkdtemp(prefix="statmart-ws-"), "ws"))
+    etl.transform_to_staging(spark, read_landing(spark, build().write(tempfile.mkdtemp(prefix="statmart-zone-"))), ws)
+    etl.load_warehouse(spark, ws)
+    seen = lambda: (
+        rows(etl.loaded_table(spark, ws, "dim_time"), "YEAR"),
+        rows(etl.loaded_table(spark, ws, "fact_population_municipality"), "CPRO", "YEAR", "POPULATION_TOTAL"),
+    )
+    before = seen()
+    changed = build()
+    changed.fetch(20, "XTST", "population", "pobmun2012.csv", 210)
+    changed.population(20, ["t;;;;;;", "h;;;;;;", "04;Álamo;001;La Vega;9;4;5"])
+    etl.transform_to_staging(spark, read_landing(spark, changed.write(tempfile.mkdtemp(prefix="statmart-zone-"))), ws)
+
+    def stop_at_facts(df, path, *args):
+        if "fact_" in path:
+            raise OSError("disk lost")
+        write(df, path, *args)
+
+    write = etl.write_partitions
+    monkeypatch.setattr(etl, "write_partitions", stop_at_facts)
+    with pytest.raises(OSError):
+        etl.load_warehouse(spark, ws)
+    assert seen() == before
+    monkeypatch.undo()
+    etl.load_warehouse(spark, ws)
+    times, facts = seen()
+    assert (2012,) in times and (4, 2012, 9) in facts
