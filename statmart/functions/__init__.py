@@ -6,6 +6,7 @@ from statmart.functions.codes import (
     normalize_code,
     pad_code,
     parse_quarter_year,
+    parse_year,
     province_code_from_label,
     province_name_from_label,
     repair_by_year,
@@ -39,6 +40,7 @@ __all__ = [
     "pad_code",
     "parse_quarter_year",
     "parse_share",
+    "parse_year",
     "province_code_from_label",
     "province_name_from_label",
     "repair_by_year",

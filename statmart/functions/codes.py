@@ -37,7 +37,7 @@ def normalize_code(n: Column | str) -> Column:
     4 gives '04', 280 gives '28', 2800 gives '280'; null stays null.
     """
     n = _col(n)
-    fixed = F.when(n >= 100, F.floor(n / 10)).otherwise(n)
+    fixed = F.when(n >= 100, F.call_function("div", n, F.lit(10))).otherwise(n)
     # '%02d' pads to two digits and never truncates; the null guard keeps null as null.
     return F.when(n.isNotNull(), F.format_string("%02d", fixed.cast("long")))
 
@@ -73,6 +73,12 @@ def parse_quarter_year(period: Column | str) -> Column:
     return F.when(p.rlike(QUARTER_PATTERN), F.regexp_extract(p, QUARTER_PATTERN, 1).cast("long"))
 
 
+def parse_year(period: Column | str) -> Column:
+    """Year of a period that is digits only (after trimming); null for anything else."""
+    p = ustrip(period)
+    return F.when(p.rlike(r"^[0-9]+$"), p.try_cast("long"))
+
+
 def split_cause(cause: Column | str) -> tuple[Column, Column]:
     """Split a trimmed cause once at its first run of two or more white space characters.
 

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from statmart.plans import etl
 from statmart.plans import monitoring as mon
 from statmart.plans import reports as rp
+from statmart.plans import source_checks as sc
 from statmart.plans import staging as st
 from statmart.plans import warehouse as wh
-from statmart.sinks.workspace import Workspace, fingerprint, read_text, workspace_for, write_text
+from statmart.sinks.workspace import Workspace, fingerprint, read_text, shared_root, workspace_for, write_text
 from statmart.sources import deliveries as dv
 from statmart.sources import lines as ln
 from statmart.sources.landing import SCHEMAS, Landing, read_landing, table_path
@@ -116,6 +117,13 @@ def quarantine_bad_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
     return spark.read.parquet(ws.table("quarantined_lines"))
 
 
+def sector_rows_quarantine(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Write the sector and deaths rows whose province label or period can't be parsed to their own table."""
+    L, ws = _landing(spark, landing_dir)
+    etl.write_replace(sc.unreadable_rows(L.fetch_log, L.sector_rows, L.death_rows), ws.quarantine("province_rows"))
+    return spark.read.parquet(ws.quarantine("province_rows"))
+
+
 def profile_shape(spark: SparkSession, landing_dir: str) -> DataFrame:
     L = read_landing(spark, landing_dir)
     return mon.profile_shape(L.fetch_log, L.population_lines, L.sector_rows, L.death_rows)
@@ -258,6 +266,18 @@ def check_total_equals_parts(spark: SparkSession, landing_dir: str) -> DataFrame
     return rp.check_total_equals_parts(_built(spark, landing_dir)["fact_population_municipality"])
 
 
+def reconcile_published_totals(spark: SparkSession, landing_dir: str) -> DataFrame:
+    L, built = read_landing(spark, landing_dir), _built(spark, landing_dir)
+    return sc.reconcile_published_totals(
+        L.fetch_log, L.population_lines, L.death_rows, built["fact_population_municipality"], built["fact_deaths"]
+    )
+
+
+def population_series_gaps(spark: SparkSession, landing_dir: str) -> DataFrame:
+    L, built = read_landing(spark, landing_dir), _built(spark, landing_dir)
+    return sc.population_series_gaps(L.fetch_log, L.population_lines, built["fact_population_municipality"])
+
+
 def municipality_key(spark: SparkSession, landing_dir: str) -> DataFrame:
     return rp.municipality_key(_built(spark, landing_dir)["dim_municipality"])
 
@@ -277,7 +297,10 @@ def population_trend(spark: SparkSession, landing_dir: str) -> DataFrame:
 # -------------------------------------------------------------------------------- load
 
 
-def load_warehouse(spark: SparkSession, landing_dir: str) -> DataFrame:
+def load_warehouse(spark: SparkSession, landing_dir: str, require_inputs: bool = False) -> DataFrame:
+    """Load the warehouse; with ``require_inputs``, stop first if an expected file was never downloaded."""
+    if require_inputs:
+        etl.require_inputs(read_landing(spark, landing_dir))
     return _load(spark, ensure_staged(spark, landing_dir))
 
 
@@ -312,11 +335,16 @@ def deaths_year_over_year(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def aggregate_country_year(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Write the country-year population aggregate as a warehouse table, replaced on each load."""
-    ws = ensure_loaded(spark, landing_dir)
-    agg = rp.aggregate_country_year(etl.loaded_table(spark, ws, "fact_population_municipality"))
-    etl.write_replace(agg, ws.warehouse("agg_population_country_year"), sort_by=["COUNTRY", "YEAR"])
-    return spark.read.parquet(ws.warehouse("agg_population_country_year"))
+    """The country-year population aggregate, a warehouse table that each load replaces."""
+    return spark.read.parquet(ensure_loaded(spark, landing_dir).warehouse(etl.COUNTRY_YEAR_TABLE))
+
+
+def warehouse_catalog(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Publish the loaded warehouse as tables of schema ``dw``; return the dictionary of their columns."""
+    from statmart.sinks import catalog
+
+    catalog.publish_tables(spark, _loaded(spark, landing_dir), f"{shared_root(spark)}/statmart/{catalog.DATABASE}")
+    return catalog.data_dictionary(spark)
 
 
 def sector_estimate(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -23,13 +23,15 @@ def check_primary_key(df: DataFrame, keys: Sequence[str], scope: Sequence[str])
 def check_foreign_key(
     child: DataFrame, parent: DataFrame, keys: Sequence[str], scope: Sequence[str]
 ) -> DataFrame:
-    """Per scope: ``orphans``, child rows whose key has no parent row (> 0 only)."""
-    parent_keys = parent.select(*keys).distinct()
+    """Per scope: ``orphans``, child rows whose key has no parent row (> 0 only).
+
+    Child rows are counted per key first, so the join sees each key once.
+    """
+    per_key = child.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     return (
-        child.select(*keys)
-        .join(parent_keys, list(keys), "left_anti")
+        per_key.join(parent.select(*keys), list(keys), "left_anti")
         .groupBy(*scope)
-        .agg(F.count(F.lit(1)).alias("orphans"))
+        .agg(F.sum("_n").alias("orphans"))
     )
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from statmart.plans import monitoring as mon
 from statmart.plans import staging as st
+from statmart.plans.reports import aggregate_country_year
 from statmart.plans.warehouse import (
     TABLE_BY_NAME,
     TABLE_NAMES,
@@ -30,6 +31,7 @@ from statmart.plans.warehouse import (
 )
 from statmart.sinks.tables import write_partitions, write_replace
 from statmart.sinks.workspace import Workspace, path_exists, read_text, remove_own_path, replace_text
+from statmart.sources.deliveries import check_missing_inputs
 from statmart.sources.landing import Landing
 
 log = logging.getLogger("statmart")
@@ -45,6 +47,7 @@ STAGING_SCHEMAS = {
     "deaths": "COUNTRY string, SEX string, YEAR bigint, TOTAL bigint, CPRO string, CPRO_NAME string, "
     "DEATH_CAUSE_CODE string, DEATH_CAUSE_NAME string, ROW_ID bigint",
 }
+COUNTRY_YEAR_TABLE = "agg_population_country_year"
 LOAD_STATUS_SCHEMA = "country string, table_name string, rows bigint, loaded boolean"
 
 
@@ -74,6 +77,13 @@ def run_concurrently(actions: dict, max_workers: int = 8) -> dict:
     return results
 
 
+def require_inputs(landing: Landing) -> None:
+    """Raise :class:`MissingInputError` if an expected file of any country was never downloaded."""
+    missing = check_missing_inputs(landing.fetch_log).orderBy("country", "file_name").collect()
+    if missing:
+        raise MissingInputError("files missing: " + ", ".join(f"{r.country}/{r.file_name}" for r in missing))
+
+
 # ---------------------------------------------------------------------------- staging
 
 
@@ -131,6 +141,8 @@ def stage_territory_job(spark: SparkSession, landing: Landing, ws: Workspace) ->
 
 def stage_sector_job(spark: SparkSession, landing: Landing, ws: Workspace) -> DataFrame:
     """Write the sector staging table and log the rows removed as national totals."""
+    for r in st.sector_totals_removed(landing.fetch_log, landing.sector_rows).collect():
+        log.info("sector %s: %d rows removed as national totals", r.country, r.rows)
     write_replace(st.stage_sector(landing.fetch_log, landing.sector_rows), ws.staging("sector"), sort_by=["COUNTRY"])
     return read_staging(spark, ws, "sector")
 
@@ -296,7 +308,8 @@ def load_warehouse(spark: SparkSession, ws: Workspace) -> DataFrame:
     all read small written tables instead of rebuilding them from staging. The rows of passing
     countries are then written beside those of earlier loads, which readers see until one
     pointer is switched at the end. So a load that stops at any point changes nothing, and
-    failing countries keep their previous rows. Earlier loads stay on disk.
+    failing countries keep their previous rows. Earlier loads stay on disk. The country-year
+    aggregate is then replaced from the loaded population fact.
     """
     staged = staged_tables(spark, ws)
     plans = build_tables(staged["population"], staged["territory"], staged["sector"], staged["deaths"])
@@ -327,6 +340,8 @@ def load_warehouse(spark: SparkSession, ws: Workspace) -> DataFrame:
         countries = current_loads(spark, ws)["countries"] | {r.COUNTRY: load for r in passing.collect()}
         replace_text(spark, ws.current_loads(), json.dumps({"load": load, "countries": countries}))
         write_replace(gate, ws.log("warehouse_gate"))
+        aggregate = aggregate_country_year(loaded_table(spark, ws, "fact_population_municipality"))
+        write_replace(aggregate, ws.warehouse(COUNTRY_YEAR_TABLE), sort_by=["COUNTRY", "YEAR"])
         for r in mon.count_population_duplicates(staged["population"]).collect():
             if r.duplicates:
                 log.warning("population %s: %d repeated rows merged", r.COUNTRY, r.duplicates)

@@ -85,9 +85,13 @@ def territory_rollup(fact_population: DataFrame, dim_province: DataFrame) -> Dat
 
 
 def _previous_year(df: DataFrame, keys: list[str], cols: dict[str, str]) -> DataFrame:
-    """Join each row to the same key's row of YEAR - 1 (``{new: source}`` columns, null if none)."""
-    prev = df.select(*keys, (F.col("YEAR") + 1).alias("YEAR"), *[F.col(src).alias(new) for new, src in cols.items()])
-    return df.join(prev, keys + ["YEAR"], "left")
+    """Add values of the same key's row of YEAR - 1 (``{new: source}`` columns, null if there is none).
+
+    Keys must hold one row per year, so a window is never longer than the series.
+    """
+    series = Window.partitionBy(*keys).orderBy("YEAR")
+    follows = F.lag("YEAR").over(series) == F.col("YEAR") - 1
+    return df.select("*", *[F.when(follows, F.lag(src).over(series)).alias(new) for new, src in cols.items()])
 
 
 def population_year_over_year(fact_population: DataFrame) -> DataFrame:
@@ -192,49 +196,23 @@ def population_outliers(fact_population: DataFrame, factor: float = 1.5) -> Data
 def population_trend(fact_population: DataFrame, min_years: int = 5, project_year: int = 2025) -> DataFrame:
     """Least-squares population trend per municipality and its projection for ``project_year``.
 
-    The fit uses only sums (n, Σx, Σy, Σxy, Σx², Σy²), so it is one partial aggregation per
-    municipality. Years are centred on 2000 to keep the sums well conditioned.
+    Years are centred on 2000 to keep the sums well conditioned. ``r2`` is null for a constant series.
     """
+    x, y = (F.col("YEAR") - 2000).cast("double"), F.col("POPULATION_TOTAL").cast("double")
     keys = ["COUNTRY", "CPRO", "MUN_NUMBER"]
-    x = (F.col("YEAR") - 2000).cast("double")
-    y = F.col("POPULATION_TOTAL").cast("double")
-    s = fact_population.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_distinct("YEAR").alias("_years"),
-        F.sum(x).alias("sx"),
-        F.sum(y).alias("sy"),
-        F.sum(x * x).alias("sxx"),
-        F.sum(x * y).alias("sxy"),
-        F.avg(y).alias("my"),
-    )
-    s = s.filter(F.col("_years") >= min_years)
-    mx = F.col("sx") / F.col("n")
-    sxx_c = F.col("sxx") - F.col("n") * mx * mx
-    sxy_c = F.col("sxy") - F.col("n") * mx * F.col("my")
-    slope = F.try_divide(sxy_c, sxx_c)
-    # Residual and total sums of squares from a second pass over the municipality's rows.
-    fitted = s.select(*keys, "n", slope.alias("slope"), "my", mx.alias("mx")).withColumn(
-        "b0", F.col("my") - F.col("slope") * F.col("mx")
-    )
-    rows = fact_population.join(fitted, keys)
-    pred = F.col("b0") + F.col("slope") * x
-    ss = rows.groupBy(*keys).agg(
-        F.first("n").alias("n"),
-        F.first("slope").alias("slope"),
-        F.first("b0").alias("b0"),
-        F.sum((y - pred) * (y - pred)).alias("ss_res"),
-        F.sum((y - F.col("my")) * (y - F.col("my"))).alias("ss_tot"),
-        F.max(y).alias("_max"),
-        F.min(y).alias("_min"),
-    )
-    intercept = F.col("b0") - F.col("slope") * 2000
-    return ss.select(
+    fitted = fact_population.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("years"),
+        F.regr_slope(y, x).alias("slope"),
+        F.regr_intercept(y, x).alias("_at_2000"),
+        F.when(F.max(y) != F.min(y), F.regr_r2(y, x)).alias("r2"),
+    )
+    return fitted.filter(F.col("years") >= min_years).select(
         *keys,
-        F.col("n").cast("long").alias("years"),
+        "years",
         "slope",
-        intercept.alias("intercept"),
-        (F.col("b0") + F.col("slope") * (project_year - 2000)).alias("projection_2025"),
-        F.when(F.col("_max") != F.col("_min"), 1 - F.col("ss_res") / F.col("ss_tot")).alias("r2"),
+        (F.col("_at_2000") - F.col("slope") * 2000).alias("intercept"),
+        (F.col("_at_2000") + F.col("slope") * (project_year - 2000)).alias("projection_2025"),
+        "r2",
     )
 
 

@@ -24,6 +24,7 @@ from statmart.functions import (
     normalize_code,
     parse_quarter_year,
     parse_share,
+    parse_year,
     province_code_from_label,
     province_name_from_label,
     repair_by_year,
@@ -248,6 +249,12 @@ def sector_rows_imputed(fetch_log: DataFrame, sector_rows: DataFrame) -> DataFra
     return imputed.withColumn("TOTAL", round_half_even("filled"))
 
 
+def sector_totals_removed(fetch_log: DataFrame, sector_rows: DataFrame) -> DataFrame:
+    """(country, rows): current sector rows that are national totals."""
+    totals = sector_rows.filter(F.lower(ustrip("provincias")).isin(list(SECTOR_EXCLUDED_LABELS)))
+    return _current_rows(totals, fetch_log, "sector").groupBy("country").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def stage_sector(fetch_log: DataFrame, sector_rows: DataFrame) -> DataFrame:
     """Yearly mean employment share per province and sector, from the current quarterly file."""
     rows = sector_rows_imputed(fetch_log, sector_rows).select(
@@ -280,11 +287,10 @@ def death_rows_imputed(fetch_log: DataFrame, death_rows: DataFrame) -> DataFrame
 def stage_deaths(fetch_log: DataFrame, death_rows: DataFrame) -> DataFrame:
     """Typed deaths rows with imputed totals, province codes and split cause codes."""
     code, name = split_cause("causa")
-    period = ustrip("periodo")
     return death_rows_imputed(fetch_log, death_rows).select(
         F.col("country").alias("COUNTRY"),
         F.col("sexo").alias("SEX"),
-        F.when(period.rlike(r"^[0-9]+$"), period.try_cast("long")).alias("YEAR"),
+        parse_year("periodo").alias("YEAR"),
         "TOTAL",
         province_code_from_label("label").alias("CPRO"),
         province_name_from_label("label").alias("CPRO_NAME"),

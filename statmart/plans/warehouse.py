@@ -151,7 +151,7 @@ def create_star_schema_sql(database: str, location: str | None = None) -> list[s
         data_cols = ", ".join(f"{c.name} {c.type.upper()}" for c in t.columns if c.name != "COUNTRY")
         stmts.append(
             f"CREATE TABLE IF NOT EXISTS {database}.{t.name} ({data_cols}, COUNTRY STRING) "
-            "USING parquet PARTITIONED BY (COUNTRY)"
+            "USING parquet PARTITIONED BY (COUNTRY)" + (f" LOCATION '{location}/{t.name}'" if location else "")
         )
     return stmts
 
