@@ -21,6 +21,8 @@ SIMILARITY = 0.8
 SKETCHES, PER_SKETCH = 24, 3
 #: Places of the bitmap that marks documents with candidates.
 MARKS = 1 << 23
+#: 64-bit words of a text's profile.
+PROFILE = 16
 
 
 def labelled_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -66,6 +68,16 @@ def order_sketches(shingles: np.ndarray) -> np.ndarray:
     return value.view(np.int64)
 
 
+def profile(shingles: np.ndarray) -> np.ndarray:
+    """For each of 64 * PROFILE groups of shingles, whether the text has an odd number of them, as bits.
+
+    A shingle that only one of two texts has changes one bit, so they have at least as many such
+    shingles as their profiles have different bits.
+    """
+    odd = np.bincount(shingles % (64 * PROFILE), minlength=64 * PROFILE) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view(np.int64)
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Shingles that align in order, over all shingles of both texts; 0 if it can't reach `least`.
 
@@ -102,7 +114,7 @@ def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _shingles_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """doc_id and shingles of the documents with one of the ids, and of few others.
+    """doc_id, shingles, their number `size` and `profile` of the documents with one of the ids, and of few others.
 
     The ids are marked in a bitmap of fixed size, so that the texts of other documents are passed
     over where they are read and not shuffled. Further ids on a marked place do no harm.
@@ -122,9 +134,9 @@ def _shingles_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
             for a, b in text_slices(texts):
                 shingles, count = labelled_shingles(texts[a:b])
                 parts = np.split(shingles.astype(np.uint32), np.cumsum(count)[:-1])
-                yield pd.DataFrame({"doc_id": keys[a:b], "shingles": [p.tobytes() for p in parts]})
+                yield pd.DataFrame({"doc_id": keys[a:b], "shingles": [p.tobytes() for p in parts], "size": count, "profile": [profile(p) for p in parts]})
 
-    return docs.mapInPandas(shingle, "doc_id long, shingles binary")
+    return docs.mapInPandas(shingle, "doc_id long, shingles binary, size long, profile array<long>")
 
 
 @F.pandas_udf(T.BooleanType())
@@ -139,10 +151,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Two texts are near duplicates if at least 0.8 of their five-word shingles align in order.
     Candidates share a sketch: the hash of the three shingles that come first in a random order,
     taken in the order of the text. Texts of equal words form one class at once, and only one of
-    them goes on. Each text of a sketch is paired with the sketch's least document instead of
-    with every other; two similar texts share about half of their 24 sketches, so other sketches
-    link them if that one is unlike both. Candidates are verified in two rounds: each text with
-    the partner it shares most sketches with, then those pairs that are not in one class by then.
+    them goes on. Candidates are verified in three rounds: each text with the least document of a
+    sketch, the one it shares most sketches with; then with one text of each of its sketches, to
+    join large groups by few pairs; then all candidates that are not in one class by then. So no
+    two texts that share a sketch stay apart untested.
 
     Every input row gives one row. Texts without words, null ones included, are classes of their
     own. Rows that share a doc_id, or have none, are joined in one class.
@@ -163,19 +175,42 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     best = pairs.groupBy("node").agg(F.max_by("hub", F.struct("n", -F.col("hub"))).alias("hub"))
     links = written(_verified(shingles, best), spark, "duplicates-links")
     classes = connected_components(spark, links)
-    rest = pairs.join(best, ["node", "hub"], "left_anti")
-    for side in ("node", "hub"):
-        rest = rest.join(classes.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root")), side, "left")
-    apart = F.coalesce("node_root", "node") != F.coalesce("hub_root", "hub")
-    more = written(_verified(shingles, rest.where(apart).select("node", "hub")), spark, "duplicates-links")
-    if not more.isEmpty():
-        classes = connected_components(spark, classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
+    tested = best
+    for every in (False, True):
+        untested = written(_untested(shared, shingles, classes, every).join(tested, ["node", "hub"], "left_anti"), spark, "duplicates-untested")
+        links = written(_verified(shingles, untested), spark, "duplicates-links")
+        if not links.isEmpty():
+            classes = connected_components(spark, classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
+        tested = tested.unionByName(untested)
 
     named = texts.select("content", "node").join(classes, "node", "left").select("content", F.coalesce("root", "node").alias("class_id"))
     found = rows.select("doc_id", "content", F.col("sketches").isNotNull().alias("told")).join(named, "content", "left")
     return found.select("doc_id", F.when(F.col("told"), F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id"))
 
 
+def _untested(shared: DataFrame, shingles: DataFrame, classes: DataFrame, every: bool) -> DataFrame:
+    """Pairs (node, hub), hub being less, that share a sketch, are in different classes and can be similar.
+
+    These are all such pairs if `every`, else those with one text of each sketch, chosen by hash.
+    Similar texts have at most a ninth of their shingles, taken together, for themselves. Pairs
+    whose sizes or profiles differ by more are left out before any shingles are read.
+    """
+    members = shared.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    chosen = F.min_by("node", F.xxhash64("node", "sketch")).alias("chosen")
+    parted = members.groupBy("sketch").agg(F.min("root").alias("least"), F.max("root").alias("most"), chosen).where("least < most")
+    traits = shingles.select(F.col("doc_id").alias("node"), "size", "profile")
+    members = members.join(parted.select("sketch", "chosen"), "sketch").join(traits, "node")
+    other = members if every else members.where("node = chosen")
+    other = other.select("sketch", *[F.col(c).alias(f"_{c}") for c in ("node", "root", "size", "profile")])
+    differ = sum(F.bit_count(F.col("profile")[i].bitwiseXOR(F.col("_profile")[i])) for i in range(PROFILE))
+    own = (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("size") + F.col("_size")) + 1e-6
+    able = (F.col("root") != F.col("_root")) & (F.abs(F.col("size") - F.col("_size")) <= own) & (differ <= own)
+    if every:
+        able &= F.col("node") > F.col("_node")
+    pairs = members.withColumnRenamed("sketch", "_sketch").join(other, (F.col("_sketch") == F.col("sketch")) & able)
+    return pairs.select(F.greatest("node", "_node").alias("node"), F.least("node", "_node").alias("hub")).distinct()
+
+
 def _verified(shingles: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (node, hub) of similar texts, as a and b."""
     one = shingles.select(F.col("doc_id").alias("node"), F.col("shingles").alias("left"))

@@ -98,6 +98,17 @@ def test_near_duplicates_join_copies_and_small_edits_only(spark):
     assert near_duplicates(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_copies_of_a_later_original_form_one_class(spark):
+    original = prose(7, 100).split()
+    rows = [(90, " ".join(original))]
+    for i in range(16):  # each copy is 0.81 like the original, and 0.68 or less like the others
+        copy = [*original]
+        copy[8 + 5 * i] = copy[(48 + 5 * i) % 80 + 10] = f"new{i}"
+        rows.append((i if i < 10 else 90 + i, " ".join(copy)))
+    found = near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.class_id for r in found} == {0} and len(found) == 17
+
+
 def test_mix_gives_each_source_its_target(spark, docs):
     rows = mixed_amounts(spark, docs).toPandas()
     assert len(rows) == 17
