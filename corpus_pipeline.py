@@ -28,9 +28,18 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of near duplicates."""
-    first = near_duplicates(spark, docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each class of near duplicates: the one with the least doc_id, null ones last.
+
+    Rows are told apart by a key of their own, so null and repeated ids do no harm: repeated rows
+    are duplicates of each other, and different texts of one id are judged apart. Rows without
+    words all stay.
+    """
+    # The hash of a single number is one-to-one, and spreads the keys evenly.
+    keyed = written(docs.withColumn("_key", F.xxhash64(F.monotonically_increasing_id())), spark, "pipeline-keys")
+    classes = near_duplicates(spark, keyed.select(F.col("_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "class_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_key")
+    first = keyed.select("_key", "doc_id").join(classes, "_key").groupBy("class_id").agg(F.min_by("_key", order).alias("_key"))
+    return keyed.join(first, "_key", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

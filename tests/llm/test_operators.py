@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from statmart.llm.encoder import WordEncoder
 from statmart.llm.interpolated_lm import score_texts
 from statmart.llm.language import identify_language, train_language_model
@@ -109,6 +110,13 @@ def test_copies_of_a_later_original_form_one_class(spark):
     assert {r.class_id for r in found} == {0} and len(found) == 17
 
 
+def test_one_row_of_each_class_stays_whatever_its_id(spark):
+    a, b, c, d, e = (prose(i, 60) for i in range(20, 25))
+    rows = [(None, a), (None, b), (3, b), (4, c), (4, c), (5, c), (5, d), (None, e), (None, e)]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(None, a), (3, b), (4, c), (5, d), (None, e)])
+
+
 def test_mix_gives_each_source_its_target(spark, docs):
     rows = mixed_amounts(spark, docs).toPandas()
     assert len(rows) == 17
