@@ -13,6 +13,13 @@ import numpy as np
 _CLOSING = re.compile(r"([.,])(?=[ \n])(?<=[^\W_][.,])")
 
 
+#: What Unicode calls white space, and runs of letters and digits, or of anything else, with the white space before them.
+_WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_SPACED = re.compile(f"[{_WHITE}]*[^\\W_]+|[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+#: How byte-level vocabularies write a space.
+SPACE_MARK = "\u0120"
+
+
 class _Slots(dict):
     """Word to slot number; a new word gets the next slot and waits in `fresh` for its ids."""
 
@@ -53,6 +60,9 @@ class WordEncoder:
         self.ids = np.zeros(1 << 16, np.uint32)
         self.first, self.count = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
 
+    def _split(self, text: str) -> list[str]:
+        return _CLOSING.sub(r" \1", text).replace("\n", " ").split(" ")
+
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words in a row, and the ids per word."""
         encode = self.tokenizer.encode_batch_fast
@@ -88,7 +98,7 @@ class WordEncoder:
             self._reset()
         look, parts, sizes = self.slots.__getitem__, [], np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
-            words = _CLOSING.sub(r" \1", text).replace("\n", " ").split(" ")
+            words = self._split(text)
             parts.append(np.fromiter(map(look, words), np.int32, len(words)))
             sizes[i] = len(words)
         self._learn()
@@ -103,6 +113,37 @@ class WordEncoder:
         return np.insert(ids, upto[ends], np.uint32(end_id)), lengths
 
 
+class ByteEncoder(WordEncoder):
+    """Encode texts with a byte-level tokenizer, which keeps white space and puts it before words.
+
+    Such a tokenizer never joins a word with white space or signs after it. So texts are split where
+    white space begins and where letters end, and each distinct part is encoded once.
+    Words after a single space are encoded many at a time and told apart by the mark of that space.
+    """
+
+    def __init__(self, path: str, max_chars: int = 4_000_000) -> None:
+        super().__init__(path, max_chars)
+        opens = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
+        opens[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(SPACE_MARK)]] = True
+        self.opens = opens
+
+    def _split(self, text: str) -> list[str]:
+        return _SPACED.findall(text) or [""]
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encode = self.tokenizer.encode_batch_fast
+        plain = np.array([w[:1] == " " and w[1:].isalpha() for w in words], bool)
+        letters = [w for w, p in zip(words, plain, strict=True) if p]
+        joined = ["".join(letters[i : i + 100]) for i in range(0, len(letters), 100)]
+        flat = _flat([e.ids for e in encode(joined, add_special_tokens=False)])
+        begun = np.flatnonzero(self.opens[flat])
+        other = [e.ids for e in encode([w for w, p in zip(words, plain, strict=True) if not p], add_special_tokens=False)]
+        order = np.argsort(~plain, kind="stable")  # letters first, as the ids lie
+        count = np.concatenate([np.diff(begun, append=len(flat)), np.fromiter(map(len, other), np.int64, len(other))])
+        start, back = np.cumsum(count) - count, np.argsort(order)
+        return _take(np.concatenate([flat, _flat(other)]), start[back], count[back]), count[back]
+
+
 def _flat(lists: list[list[int]]) -> np.ndarray:
     return np.fromiter((i for ids in lists for i in ids), np.uint32, sum(map(len, lists)))
 
@@ -123,3 +164,9 @@ def _grown(array: np.ndarray, size: int) -> np.ndarray:
 def word_encoder(path: str) -> WordEncoder:
     """The encoder of this Python worker, kept between its tasks."""
     return WordEncoder(path)
+
+
+@lru_cache(maxsize=2)
+def byte_encoder(path: str) -> ByteEncoder:
+    """The byte-level encoder of this Python worker, kept between its tasks."""
+    return ByteEncoder(path)

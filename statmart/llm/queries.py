@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statmart.llm.best_fit import pack_whole_documents
 from statmart.llm.interpolated_lm import score_texts
 from statmart.llm.language import identify_language, train_language_model
 from statmart.llm.mixing import mixed_amounts
@@ -54,6 +55,13 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
+def whole_document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document in sequences of 2048 tokens that cut no shorter document, with a checksum of its ids."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = piece_digests(pack_whole_documents(_documents(spark, folder), tokenizer, end_id=0))
+    return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Word statistics of every document and whether it is good enough to keep."""
     docs = _documents(spark, folder).select("doc_id", "text")
