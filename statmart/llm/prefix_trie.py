@@ -9,11 +9,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statmart.llm.shared_folder import written
+from statmart.llm.shared_folder import new_folder, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Levels of the trie that are summed together.
-BAND = 8
+BAND = 32
 
 
 def conversation_prefixes(conversations: DataFrame, key: str = "conv_id", band: int = BAND) -> DataFrame:
@@ -35,9 +35,10 @@ def conversation_prefixes(conversations: DataFrame, key: str = "conv_id", band:
     order = Window.partitionBy(key).orderBy("depth")
     upto = order.rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("node", F.struct(F.bit_xor("_a").over(upto).alias("a"), F.bit_xor("_b").over(upto).alias("b")))
-    rows = rows.select(key, "depth", "node", "ends", "words", F.array(*[F.lag("node", i).over(order) for i in range(1, band + 1)]).alias("_before"))
+    before = F.reverse(F.collect_list("node").over(order.rowsBetween(-band, -1)))
+    rows = rows.select(key, "depth", "node", "ends", "words", before.alias("_before"))
     length = F.when((F.col("depth") > 0) & (F.col("depth") % band == 0), band).otherwise(F.col("depth") % band)
-    return rows.select(key, "depth", "node", F.col("_before")[0].alias("parent"), F.slice("_before", F.lit(1), length).alias("above"), "words", "ends")
+    return rows.select(key, "depth", "node", F.get("_before", F.lit(0)).alias("parent"), F.slice("_before", F.lit(1), length).alias("above"), "words", "ends")
 
 
 def trie_nodes(spark: SparkSession, prefixes: DataFrame, key: str = "conv_id", band: int = BAND) -> DataFrame:
@@ -71,13 +72,18 @@ def trie_nodes(spark: SparkSession, prefixes: DataFrame, key: str = "conv_id", b
     sums = [F.sum(c).alias(c) for c in ("n_leaves", "saved_tokens", "n_children")]
     totals = written(shares.groupBy("node", "depth").agg(*sums), spark, "trie-bands")
 
+    tops = nodes.where(top).select(F.col("node").alias("_top"), F.col("depth").alias("_from"), F.posexplode("above").alias("_i", "node"))
+    tops = written(tops, spark, "trie-tops")
     deepest = nodes.agg(F.max("depth")).first()[0] or 0
+    folder, handed = new_folder(spark, "trie-handed"), totals.limit(0)
     for depth in range(deepest // band * band, 0, -band):
-        complete = totals.where(F.col("depth") == depth).groupBy("node").agg(*sums).withColumnRenamed("node", "_top")
-        way = nodes.where(F.col("depth") == depth).select(F.col("node").alias("_top"), F.posexplode("above").alias("_i", "node"))
-        handed = way.join(complete, "_top").withColumn("depth", (depth - 1 - F.col("_i")).cast("int"))
-        handed = handed.groupBy("node", "depth").agg(F.sum("n_leaves").alias("n_leaves"), F.sum("saved_tokens").alias("saved_tokens"))
-        totals = totals.unionByName(written(handed.withColumn("n_children", none), spark, "trie-handed"))
+        complete = totals.unionByName(handed).where(F.col("depth") == depth).groupBy(F.col("node").alias("_top")).agg(*sums[:2])
+        way = tops.where(F.col("_from") == depth).withColumn("depth", (depth - 1 - F.col("_i")).cast("int"))
+        given = way.join(complete, "_top").groupBy("node", "depth").agg(*sums[:2]).withColumn("n_children", none)
+        given.write.parquet(f"{folder}/top={depth}")
+        handed = spark.read.schema(totals.schema).parquet(f"{folder}/top={depth}")
+    if deepest >= band:
+        totals = totals.unionByName(spark.read.schema(totals.schema).parquet(f"{folder}/*"))
     summed = totals.groupBy("node").agg(*sums)
 
     parents = nodes.select(F.col("node").alias("parent"), F.col(key).alias(f"parent_{key}"))
