@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from math import ceil, log
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,13 @@ SKETCHES, PER_SKETCH = 24, 3
 MARKS = 1 << 23
 #: 64-bit words of a text's profile.
 PROFILE = 16
+#: Share of the shingles of two texts, taken together, that may belong to one of them only.
+APART = (1 - SIMILARITY) / (1 + SIMILARITY)
+#: Width of a band of like text sizes, as a logarithm, and how many bands away a similar text can lie.
+BAND = 0.1
+REACH = ceil(-log(SIMILARITY) / BAND)
+#: Characters handled at once.
+SLICE = 250_000
 
 
 def labelled_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -105,8 +113,8 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
 
 def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        keys, texts = batch["doc_id"].to_numpy(), batch["text"].tolist()
-        for a, b in text_slices(texts):
+        keys, texts = batch["doc_id"].tolist(), batch["text"].tolist()
+        for a, b in text_slices(texts, SLICE):
             shingles, count = labelled_shingles(texts[a:b])
             parts = np.split(shingles, np.cumsum(count)[:-1])
             content = [" ".join(t.lower().split()) for t in texts[a:b]]
@@ -128,15 +136,14 @@ def _shingles_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch[batch["doc_id"].notna()]
             batch = batch[marked[batch["doc_id"].to_numpy(np.int64) % MARKS]]
             keys, texts = batch["doc_id"].to_numpy(), batch["text"].tolist()
-            for a, b in text_slices(texts):
+            for a, b in text_slices(texts, SLICE):
                 shingles, count = labelled_shingles(texts[a:b])
                 parts = np.split(shingles.astype(np.uint32), np.cumsum(count)[:-1])
                 yield pd.DataFrame({"doc_id": keys[a:b], "shingles": [p.tobytes() for p in parts], "size": count, "profile": [profile(p) for p in parts]})
 
-    return docs.mapInPandas(shingle, "doc_id long, shingles binary, size long, profile array<long>")
+    return docs.where("doc_id IS NOT NULL").mapInPandas(shingle, "doc_id long, shingles binary, size long, profile array<long>")
 
 
 @F.pandas_udf(T.BooleanType())
@@ -151,17 +158,20 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Two texts are near duplicates if at least 0.8 of their five-word shingles align in order.
     Candidates share a sketch: the hash of the three shingles that come first in a random order,
     taken in the order of the text. Texts of equal words form one class at once, and only one of
-    them goes on. Candidates are verified in three rounds: each text with the least document of a
-    sketch, the one it shares most sketches with; then with one text of each of its sketches, to
-    join large groups by few pairs; then all candidates that are not in one class by then. So no
-    two texts that share a sketch stay apart untested.
+    them goes on. Each text is first compared with the least document of a sketch, the one it shares
+    most sketches with. Then all texts of a sketch are compared with its most typical ones, one for
+    each size, which joins large groups by few comparisons. Last come all pairs that share a sketch,
+    are not in one class by then and can be similar by their sizes, their profiles and the shingles that
+    only one of them has. So no two texts that share a sketch stay apart untested.
 
     Every input row gives one row. Texts without words, null ones included, are classes of their
     own. Rows that share a doc_id, or have none, are joined in one class.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = docs.mapInPandas(_sketched, "doc_id long, content string, sketches array<long>")
-    rows = written(rows.withColumn("content", F.unhex(F.md5("content"))), spark, "duplicates-sketches")
+    named = docs.withColumn("doc_id", F.col("doc_id").cast("string"))  # pandas has no integers with nulls
+    rows = named.mapInPandas(_sketched, "doc_id string, content string, sketches array<long>")
+    rows = rows.withColumn("doc_id", F.col("doc_id").cast("long")).withColumn("content", F.unhex(F.md5("content")))
+    rows = written(rows, spark, "duplicates-sketches")
     texts = rows.where("sketches IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("node"), F.first("sketches").alias("sketches"))
     texts = written(texts, spark, "duplicates-texts")
 
@@ -175,9 +185,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     best = pairs.groupBy("node").agg(F.max_by("hub", F.struct("n", -F.col("hub"))).alias("hub"))
     links = written(_verified(shingles, best), spark, "duplicates-links")
     classes = connected_components(spark, links)
-    tested = best
+    tested, traits = best, None
     for every in (False, True):
-        untested = written(_untested(shared, shingles, classes, every).join(tested, ["node", "hub"], "left_anti"), spark, "duplicates-untested")
+        members = _parted(shared, classes)
+        if traits is None:
+            traits = written(_traits(shingles, members), spark, "duplicates-traits")
+        untested = written(_untested(members, traits, every).join(tested, ["node", "hub"], "left_anti"), spark, "duplicates-untested")
         links = written(_verified(shingles, untested), spark, "duplicates-links")
         if not links.isEmpty():
             classes = connected_components(spark, classes.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
@@ -188,26 +201,51 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return found.select("doc_id", F.when(F.col("told"), F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id"))
 
 
-def _untested(shared: DataFrame, shingles: DataFrame, classes: DataFrame, every: bool) -> DataFrame:
+def _parted(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """sketch, node and root of all texts of those sketches that are found in several classes."""
+    members = shared.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    parted = members.groupBy("sketch").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    return members.select("sketch", "node", "root").join(parted.select("sketch"), "sketch")
+
+
+def _traits(shingles: DataFrame, members: DataFrame) -> DataFrame:
+    """For each member: size, profile, and `excess`, its shingles that no other member has over those it may have for itself.
+
+    Two similar texts have no positive sum of `excess`: their own shingles are at most a ninth of all.
+    """
+    rows = shingles.withColumnRenamed("doc_id", "node").join(members.select("node").distinct(), "node", "left_semi")
+    pieces = rows.select("node", F.explode(_codes("shingles")).alias("shingle"))
+    alone = pieces.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1").groupBy("node").agg(F.count("*").alias("alone"))
+    excess = F.coalesce("alone", F.lit(0)) - APART * F.col("size")
+    return rows.join(alone, "node", "left").select("node", "size", "profile", excess.alias("excess"))
+
+
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def _codes(shingles: pd.Series) -> pd.Series:
+    return shingles.map(lambda x: np.frombuffer(x, np.uint32).astype(np.int64))
+
+
+def _untested(members: DataFrame, traits: DataFrame, every: bool) -> DataFrame:
     """Pairs (node, hub), hub being less, that share a sketch, are in different classes and can be similar.
 
-    These are all such pairs if `every`, else those with one text of each sketch, chosen by hash.
-    Similar texts have at most a ninth of their shingles, taken together, for themselves. Pairs
-    whose sizes or profiles differ by more are left out before any shingles are read.
+    These are all such pairs if `every`. Else the texts of a sketch are dealt into bands of like size,
+    and each text is paired with the most typical one, that of least `excess`, of every band within
+    reach. Pairs that differ too much in size, profile or excess are left out before any shingles are read.
     """
-    members = shared.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    chosen = F.min_by("node", F.xxhash64("node", "sketch")).alias("chosen")
-    parted = members.groupBy("sketch").agg(F.min("root").alias("least"), F.max("root").alias("most"), chosen).where("least < most")
-    traits = shingles.select(F.col("doc_id").alias("node"), "size", "profile")
-    members = members.join(parted.select("sketch", "chosen"), "sketch").join(traits, "node")
-    other = members if every else members.where("node = chosen")
-    other = other.select("sketch", *[F.col(c).alias(f"_{c}") for c in ("node", "root", "size", "profile")])
+    members = members.join(traits, "node")
+    least = members.groupBy("sketch").agg(F.min("excess").alias("_least"))
+    members = members.join(least, "sketch").where(F.col("excess") + F.col("_least") <= 1e-6).drop("_least")
+    members = members.withColumn("band", F.lit(0) if every else F.floor(F.log("size") / BAND).cast("int"))
+    other = members
+    if not every:
+        other = members.groupBy("sketch", "band").agg(F.min_by(F.struct("node", "root", "size", "profile", "excess"), F.struct("excess", "node")).alias("chosen"))
+        other = other.select("sketch", F.explode(F.sequence(F.col("band") - REACH, F.col("band") + REACH)).alias("band"), "chosen.*")
+    other = other.select(*[F.col(c).alias(f"_{c}") for c in ("sketch", "band", "node", "root", "size", "profile", "excess")])
     differ = sum(F.bit_count(F.col("profile")[i].bitwiseXOR(F.col("_profile")[i])) for i in range(PROFILE))
-    own = (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("size") + F.col("_size")) + 1e-6
-    able = (F.col("root") != F.col("_root")) & (F.abs(F.col("size") - F.col("_size")) <= own) & (differ <= own)
-    if every:
-        able &= F.col("node") > F.col("_node")
-    pairs = members.withColumnRenamed("sketch", "_sketch").join(other, (F.col("_sketch") == F.col("sketch")) & able)
+    own = APART * (F.col("size") + F.col("_size")) + 1e-6
+    near = (F.abs(F.col("size") - F.col("_size")) <= own) & (F.col("excess") + F.col("_excess") <= 1e-6) & (differ <= own)
+    near &= (F.col("root") > F.col("_root")) if every else (F.col("root") != F.col("_root"))
+    pairs = members.join(other, (F.col("_sketch") == F.col("sketch")) & (F.col("_band") == F.col("band")) & near)
     return pairs.select(F.greatest("node", "_node").alias("node"), F.least("node", "_node").alias("hub")).distinct()
 
 
