@@ -60,7 +60,7 @@ class TextBlock:
         return (codes ^ (codes >> np.uint32(15))) & np.uint32((1 << bits) - 1)
 
 
-def text_slices(texts: list[str], max_chars: int = 1_000_000) -> Iterator[tuple[int, int]]:
+def text_slices(texts: list[str], max_chars: int = 250_000) -> Iterator[tuple[int, int]]:
     """Ranges of whole texts of about `max_chars` characters, to bound the arrays made at once."""
     start = size = 0
     for i, text in enumerate(texts):

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +10,6 @@ from statmart.llm.linear import LinearModel, NgramSpace, document_frequencies, t
 from statmart.llm.samples import labelled_sample
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def train_language_model(docs: DataFrame, per_language: int = 1000) -> LinearModel:
@@ -43,7 +40,7 @@ def identify_language(docs: DataFrame, model: LinearModel) -> DataFrame:
             return pd.DataFrame({"lang_pred": [UNDETERMINED] * len(texts), "lang_score": 0.0})
         p = model.probabilities(texts)
         out = pd.DataFrame({"lang_pred": [str(model.classes[k]) for k in p.argmax(1)], "lang_score": p.max(1)})
-        out.loc[[not _LETTER.search(t) for t in texts], ["lang_pred", "lang_score"]] = [UNDETERMINED, 0.0]
+        out.loc[[not any(map(str.isalpha, t)) for t in texts], ["lang_pred", "lang_score"]] = [UNDETERMINED, 0.0]
         return out
 
     kept = docs.drop("lang_pred", "lang_score")

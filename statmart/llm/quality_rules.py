@@ -48,16 +48,15 @@ def text_statistics(texts: list[str]) -> pd.DataFrame:
         out[a:b, 3] = [_repeated_lines(t) for t in texts[a:b]]
         if len(start) > 2:
             word = block.span_hashes(start, end)
-            own = text[2:] == text[:-2]
-            window = mixed(mixed(word[:-2] + np.uint64(1)) ^ (word[1:-1] * np.uint64(3) + word[2:] * np.uint64(5)))
-            window = mixed(window + text[:-2].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            first = np.flatnonzero(text[2:] == text[:-2])  # windows that lie in one text
+            window = mixed(mixed(word[first] + np.uint64(1)) ^ (word[first + 1] * np.uint64(3) + word[first + 2] * np.uint64(5)))
+            window = mixed(window + text[first].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
             order = np.argsort(window)
-            same = (np.diff(window[order]) == 0) & own[order[1:]] & own[order[:-1]]
-            twice = np.zeros(len(window), bool)
-            twice[order[1:][same]] = twice[order[:-1][same]] = True
+            same = np.diff(window[order]) == 0
+            twice = first[np.union1d(order[1:][same], order[:-1][same])]
             covered = np.zeros(len(start), bool)
             for i in range(3):
-                covered[i : len(start) - 2 + i] |= twice
+                covered[twice + i] = True
             out[a:b, 4] = count(text[covered])
     return pd.DataFrame(out, columns=list(STATISTICS))
 
