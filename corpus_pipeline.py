@@ -14,17 +14,25 @@ from statmart.llm.shared_folder import written
 from statmart.llm.toxicity import score_toxicity, train_toxicity_model
 
 
+def _carried(docs: DataFrame) -> DataFrame:
+    """doc_id, text and source beside the whole `row`, so that no column of the documents meets one that a stage adds."""
+    return docs.select(F.struct("*").alias("row"), *[c for c in ("doc_id", "text", "source") if c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that are less likely toxic than not."""
+    """Keep documents that are less likely toxic than not; those with a null or empty text stay if most such examples are clean."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
     model = train_toxicity_model(labels, docs)
-    return score_toxicity(docs, model).where("toxic_score < 0.5").select(docs.columns)
+    return score_toxicity(_carried(docs), model).where("toxic_score < 0.5").select("row.*")
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language the model can tell: they have letters, and one language outweighs the others."""
-    found = identify_language(docs, train_language_model(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= 0.5)).select(docs.columns)
+    """Keep documents whose language the model can tell: they have letters, and one language outweighs the others.
+
+    So null and empty texts go, and all documents where none has a `lang` to learn from.
+    """
+    found = identify_language(_carried(docs), train_language_model(docs))
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= 0.5)).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,11 +43,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     words all stay.
     """
     # The hash of a single number is one-to-one, and spreads the keys evenly.
-    keyed = written(docs.withColumn("_key", F.xxhash64(F.monotonically_increasing_id())), spark, "pipeline-keys")
+    keyed = written(_carried(docs).withColumn("_key", F.xxhash64(F.monotonically_increasing_id())), spark, "pipeline-keys")
     classes = near_duplicates(spark, keyed.select(F.col("_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "class_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_key")
     first = keyed.select("_key", "doc_id").join(classes, "_key").groupBy("class_id").agg(F.min_by("_key", order).alias("_key"))
-    return keyed.join(first, "_key", "left_semi").select(docs.columns)
+    return keyed.join(first, "_key", "left_semi").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +58,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     copies = mixed_amounts(spark, docs).select(
         F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.expr("cast(round(try_divide(taken, size)) AS int)").alias("_copies")
     ).where("_copies > 0")
-    joined = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    joined = _carried(docs).join(copies, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")))
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
