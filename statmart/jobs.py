@@ -12,7 +12,11 @@ the written tables otherwise, the way a scheduled pipeline serves its readers.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statmart.plans import etl
 from statmart.plans import monitoring as mon
@@ -176,6 +180,18 @@ def transform_to_staging(spark: SparkSession, landing_dir: str) -> DataFrame:
     return out
 
 
+def stage_raw_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Land the raw files, stage population, sector and deaths from them alone, and count what was staged."""
+    from statmart.plans import file_staging as fs
+
+    L, ws = _landing(spark, landing_dir)
+    etl.land_raw_extracts(spark, L, ws)
+    staged = fs.stage_files(spark, ws.raw())
+    paths = {name: ws.table(f"staged_from_files/{name}") for name in staged}
+    etl.run_concurrently({name: (lambda n=name: etl.write_replace(staged[n], paths[n])) for name in staged})
+    return fs.staged_totals({name: spark.read.schema(df.schema).parquet(paths[name]) for name, df in staged.items()})
+
+
 def fill_province_from_lookup(spark: SparkSession, landing_dir: str) -> DataFrame:
     L = read_landing(spark, landing_dir)
     return st.stage_population_filled(L.fetch_log, L.population_lines, st.stage_territory(L.territory_rows))
@@ -304,6 +320,30 @@ def load_warehouse(spark: SparkSession, landing_dir: str, require_inputs: bool =
     return _load(spark, ensure_staged(spark, landing_dir))
 
 
+def sync_replica(spark: SparkSession, landing_dir: str, copied_at: datetime | None = None) -> DataFrame:
+    """Copy the warehouse as of ``copied_at`` (default 1 July 2025, UTC) to a new replica, load all downloads, and sync the changes."""
+    from statmart.plans import replica as rep
+
+    L, own = _landing(spark, landing_dir)
+    copied_at = copied_at or datetime(2025, 7, 1, tzinfo=timezone.utc)
+    log = L.fetch_log.filter(F.col("requested_at") < F.lit(copied_at))
+    ws = Workspace(own.new_run())  # both loads go to a warehouse of this run's own
+    for seen in (replace(L, fetch_log=log), L):
+        etl.transform_to_staging(spark, seen, ws)
+        etl.load_warehouse(spark, ws)
+        tables = {name: etl.read_warehouse(spark, ws, name) for name in wh.TABLE_NAMES}
+        changes = rep.sync_replica(spark, ws.table("replica"), tables)
+    return changes
+
+
+def load_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Replay the daily loads of 2025 and keep each run's status per country in a stored table."""
+    from statmart.plans import load_history as lh
+
+    L, ws = _landing(spark, landing_dir)
+    return lh.record_runs(spark, lh.replay_runs(spark, L, ws), ws.table("load_history"))
+
+
 # -------------------------------------------------------------------- reports (loaded)
 
 
@@ -526,7 +566,6 @@ def data_quality_scorecard(spark: SparkSession, landing_dir: str) -> DataFrame:
     writes (violations per country, check and table), so the warehouse tables are not built
     again for the scorecard.
     """
-    from pyspark.sql import functions as F
 
     L = read_landing(spark, landing_dir)
     ws = ensure_loaded(spark, landing_dir)

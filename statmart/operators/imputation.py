@@ -23,8 +23,9 @@ LEVEL_OBSERVED = "observed"
 LEVEL_GROUP = "group"
 LEVEL_SCOPE = "country"
 LEVEL_NONE = "none"
-#: Sums are taken in decimals, so that the order of rows can't tip a mean that ends in a half.
-EXACT = "decimal(28,10)"
+#: Sums are taken in decimals, so that the order of rows can't tip a mean that ends in a half. They
+#: hold 28 whole digits; values beyond count as missing in means, and sums beyond give no mean.
+EXACT = "decimal(38,10)"
 
 
 def impute_mean_cascade(
@@ -45,8 +46,8 @@ def impute_mean_cascade(
     keys = scope_cols + group_cols
     v = F.col(value)
     stats = df.groupBy(*keys).agg(
-        F.sum(v.cast(EXACT)).cast("double").alias("_s"),
-        F.count(v).alias("_n_obs"),
+        F.try_sum(v.try_cast(EXACT)).cast("double").alias("_s"),
+        F.count(v.try_cast(EXACT)).alias("_n_obs"),
         F.count(F.lit(1)).alias("_n"),
     )
     key_complete = F.lit(True)
@@ -56,11 +57,11 @@ def impute_mean_cascade(
     filled_rows = F.when(fillable, F.col("_n") - F.col("_n_obs")).otherwise(F.lit(0))
     scope = stats.groupBy(*scope_cols).agg(
         F.try_divide(
-            F.sum(
+            F.try_sum(
                 (
                     F.col("_s")
                     + F.when(fillable, filled_rows * F.try_divide("_s", "_n_obs")).otherwise(0.0)
-                ).cast(EXACT)
+                ).try_cast(EXACT)
             ).cast("double"),
             F.sum(F.col("_n_obs") + filled_rows),
         ).alias("_scope_mean")

@@ -225,7 +225,10 @@ def stage_territory(territory_rows: DataFrame) -> DataFrame:
 # -------------------------------------------------------------------------------- sector
 
 
-def _current_rows(rows: DataFrame, fetch_log: DataFrame, dataset: str) -> DataFrame:
+def _current_rows(rows: DataFrame, fetch_log: DataFrame | None, dataset: str) -> DataFrame:
+    """Rows of current downloads with their country; without a log, all rows, which then carry it."""
+    if fetch_log is None:
+        return rows
     fetches = current_fetches(fetch_log, dataset).select("fetch_id", "country")
     return rows.join(fetches, "fetch_id")
 
@@ -237,7 +240,7 @@ def _exclude_labels(rows: DataFrame, labels) -> DataFrame:
     )
 
 
-def sector_rows_imputed(fetch_log: DataFrame, sector_rows: DataFrame) -> DataFrame:
+def sector_rows_imputed(fetch_log: DataFrame | None, sector_rows: DataFrame) -> DataFrame:
     """Current sector rows after the national-total exclusion, with the imputed value.
 
     Adds label (trimmed provincias), value (parsed share), fill_level, fill_value and
@@ -255,7 +258,7 @@ def sector_totals_removed(fetch_log: DataFrame, sector_rows: DataFrame) -> DataF
     return _current_rows(totals, fetch_log, "sector").groupBy("country").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def stage_sector(fetch_log: DataFrame, sector_rows: DataFrame) -> DataFrame:
+def stage_sector(fetch_log: DataFrame | None, sector_rows: DataFrame) -> DataFrame:
     """Yearly mean employment share per province and sector, from the current quarterly file."""
     rows = sector_rows_imputed(fetch_log, sector_rows).select(
         F.col("country").alias("COUNTRY"),
@@ -276,7 +279,7 @@ def stage_sector(fetch_log: DataFrame, sector_rows: DataFrame) -> DataFrame:
 # -------------------------------------------------------------------------------- deaths
 
 
-def death_rows_imputed(fetch_log: DataFrame, death_rows: DataFrame) -> DataFrame:
+def death_rows_imputed(fetch_log: DataFrame | None, death_rows: DataFrame) -> DataFrame:
     """Current deaths rows after the national and foreign exclusions, with the imputed value."""
     rows = _exclude_labels(_current_rows(death_rows, fetch_log, "deaths"), DEATHS_EXCLUDED_LABELS)
     rows = rows.withColumn("value", clean_count("total"))
@@ -284,7 +287,7 @@ def death_rows_imputed(fetch_log: DataFrame, death_rows: DataFrame) -> DataFrame
     return imputed.withColumn("TOTAL", round_half_even("filled"))
 
 
-def stage_deaths(fetch_log: DataFrame, death_rows: DataFrame) -> DataFrame:
+def stage_deaths(fetch_log: DataFrame | None, death_rows: DataFrame) -> DataFrame:
     """Typed deaths rows with imputed totals, province codes and split cause codes."""
     code, name = split_cause("causa")
     return death_rows_imputed(fetch_log, death_rows).select(
