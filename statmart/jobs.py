@@ -151,24 +151,33 @@ def imputation_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
 # ------------------------------------------------------------------------------- staging
 
 
-def stage_population(spark: SparkSession, landing_dir: str) -> DataFrame:
+def _stage_one(spark: SparkSession, landing_dir: str, job) -> DataFrame:
+    """Replace one staging table. Until that is done, the staging tables don't count as finished, so a stopped job is made up for."""
     L, ws = _landing(spark, landing_dir)
-    return etl.stage_population_job(spark, L, ws)
+    staged = read_text(spark, ws.marker("staged"))
+    if staged:
+        write_text(spark, ws.marker("staged"), "")
+    digest = _digest(spark, landing_dir)
+    out = job(spark, L, ws)
+    if staged == digest:
+        write_text(spark, ws.marker("staged"), digest)
+    return out
+
+
+def stage_population(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return _stage_one(spark, landing_dir, etl.stage_population_job)
 
 
 def stage_territory(spark: SparkSession, landing_dir: str) -> DataFrame:
-    L, ws = _landing(spark, landing_dir)
-    return etl.stage_territory_job(spark, L, ws)
+    return _stage_one(spark, landing_dir, etl.stage_territory_job)
 
 
 def stage_sector(spark: SparkSession, landing_dir: str) -> DataFrame:
-    L, ws = _landing(spark, landing_dir)
-    return etl.stage_sector_job(spark, L, ws)
+    return _stage_one(spark, landing_dir, etl.stage_sector_job)
 
 
 def stage_deaths(spark: SparkSession, landing_dir: str) -> DataFrame:
-    L, ws = _landing(spark, landing_dir)
-    return etl.stage_deaths_job(spark, L, ws)
+    return _stage_one(spark, landing_dir, etl.stage_deaths_job)
 
 
 def transform_to_staging(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -192,6 +201,20 @@ def stage_raw_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     return fs.staged_totals({name: spark.read.schema(df.schema).parquet(paths[name]) for name, df in staged.items()})
 
 
+def repair_long_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Stage population with the over-long lines that can be read in one way; the others stay in a quarantine table."""
+    from statmart.plans import line_repair as lr
+
+    L, ws = _landing(spark, landing_dir)
+    parsed = st.parse_population(L.population_lines, st.population_fetches(L.fetch_log))
+    etl.write_replace(lr.repair_long_lines(parsed), ws.table("long_lines"))
+    repairs = spark.read.parquet(ws.table("long_lines"))
+    etl.write_replace(lr.with_repaired_lines(parsed, repairs), ws.table("population_with_repairs"), sort_by=["COUNTRY"])
+    left = repairs.filter(F.col("status") != "repaired").select("LINE_ID", "FETCH_ID", "COUNTRY", "file_name", "line_no", "status", "line")
+    etl.write_replace(left, ws.quarantine("unrepaired_lines"))
+    return repairs.drop("FETCH_ID", "file_name", "line_no", "line")
+
+
 def fill_province_from_lookup(spark: SparkSession, landing_dir: str) -> DataFrame:
     L = read_landing(spark, landing_dir)
     return st.stage_population_filled(L.fetch_log, L.population_lines, st.stage_territory(L.territory_rows))
