@@ -359,6 +359,21 @@ def sync_replica(spark: SparkSession, landing_dir: str, copied_at: datetime | No
     return changes
 
 
+def refresh_aggregates(spark: SparkSession, landing_dir: str, cutoff: datetime | None = None) -> DataFrame:
+    """Store population totals as of ``cutoff`` (default 1 July 2025, UTC) and refresh them from the rows changed since."""
+    from statmart.plans import history
+    from statmart.plans import population_totals as pt
+
+    L, ws = _landing(spark, landing_dir)
+    cutoff = cutoff or datetime(2025, 7, 1, tzinfo=timezone.utc)
+    run = ws.new_run()
+    facts = {"old": L.fetch_log.filter(F.col("requested_at") < F.lit(cutoff)), "new": L.fetch_log}
+    for name, log in facts.items():
+        etl.write_replace(history.population_fact_from(L, log), f"{run}/{name}")
+    old, new = (spark.read.parquet(f"{run}/{name}") for name in facts)
+    return pt.refresh_totals(spark, old, new, ws.warehouse("agg_population_totals"), run)
+
+
 def load_history(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Replay the daily loads of 2025 and keep each run's status per country in a stored table."""
     from statmart.plans import load_history as lh
