@@ -24,6 +24,7 @@ from statmart.functions.text import (
     blank_to_null,
     clean_text,
     nfc,
+    nfd,
     strip_punctuation,
     ustrip,
 )
@@ -36,6 +37,7 @@ __all__ = [
     "clean_int",
     "clean_text",
     "nfc",
+    "nfd",
     "normalize_code",
     "pad_code",
     "parse_quarter_year",

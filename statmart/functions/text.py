@@ -59,3 +59,13 @@ def nfc(c: Column | str) -> Column:
     Spark SQL has no normalisation function, so this is a small Arrow-batched pandas UDF.
     """
     return _nfc(_col(c))
+
+
+@F.pandas_udf(T.StringType())
+def _nfd(s: pd.Series) -> pd.Series:
+    return s.map(lambda v: unicodedata.normalize("NFD", v) if isinstance(v, str) else v)
+
+
+def nfd(c: Column | str) -> Column:
+    """Unicode NFD normalisation, which parts accents from their letters."""
+    return _nfd(_col(c))

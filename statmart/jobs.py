@@ -143,6 +143,14 @@ def top_parse_failures(spark: SparkSession, landing_dir: str) -> DataFrame:
     return mon.top_parse_failures(L.fetch_log, L.sector_rows, L.death_rows)
 
 
+def match_province_names(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The province that each sector and deaths label names, to place rows without a usable code and check the other codes."""
+    from statmart.plans.province_names import match_province_names as match
+
+    L = read_landing(spark, landing_dir)
+    return match(L.fetch_log, L.sector_rows, L.death_rows, wh.dim_province(st.stage_territory(L.territory_rows)))
+
+
 def imputation_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     L = read_landing(spark, landing_dir)
     return mon.imputation_audit(L.fetch_log, L.sector_rows, L.death_rows)
