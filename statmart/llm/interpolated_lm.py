@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statmart.llm.hashing import TextBlock, text_slices
+from statmart.llm.hashing import TextBlock, mixed, text_slices
 from statmart.llm.shared_folder import written
 
-#: Words that every task knows by heart; all others are counted through a shuffle.
-COMMON = 20_000
-#: Words that are contexts of their own; all rarer ones share a context, and text starts another.
-CONTEXTS = 254
+#: At most so many of the most frequent words, and of pairs of them, are known to every task; all others are counted through a shuffle.
+COMMON_WORDS, COMMON_PAIRS = 1_000_000, 2_000_000
+#: Stands for a missing doc_id while ids pass through arrays, which know no nulls.
+NO_ID = -(1 << 63)
 END = np.uint64(1)
 
 
@@ -32,26 +32,46 @@ def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(block.span_hashes(start, end), upto, END), np.diff(upto, prepend=0) + 1
 
 
-class Lexicon:
-    """The common words by falling frequency, for looking up words and contexts."""
+class KnownCounts:
+    """Training counts of frequent words or pairs, by hash."""
 
-    def __init__(self, hashes: np.ndarray) -> None:
-        self.size, self.order = len(hashes), np.argsort(hashes)
-        self.hashes = hashes[self.order]
+    def __init__(self, table: pd.DataFrame, key: str) -> None:
+        keys = table[key].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(keys)
+        self.keys, self.counts = keys[order], table["n"].to_numpy(np.int64)[order]
 
-    def numbers(self, words: np.ndarray) -> np.ndarray:
-        """The rank of each word, or -1."""
-        if not self.size:
-            return np.full(len(words), -1)
-        at = np.minimum(np.searchsorted(self.hashes, words), self.size - 1)
-        return np.where(self.hashes[at] == words, self.order[at], -1)
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """The count of each key, or 0 if it is not among them."""
+        found = np.zeros(len(keys), np.int64)
+        if len(self.keys) and len(keys):
+            order = np.argsort(keys)  # sorted look-ups stay close together in memory
+            at = np.minimum(np.searchsorted(self.keys, keys[order]), len(self.keys) - 1)
+            found[order] = np.where(self.keys[at] == keys[order], self.counts[at], 0)
+        return found
 
-    def contexts(self, numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The context of each token: its predecessor's rank, CONTEXTS for rarer ones, then text starts."""
-        before = np.concatenate([[0], numbers[:-1]])
-        before = np.where((before < 0) | (before >= CONTEXTS), CONTEXTS, before)
-        before[np.cumsum(counts) - counts] = CONTEXTS + 1
-        return before
+
+def most_frequent(spark_counts: DataFrame, key: str, most: int) -> KnownCounts:
+    """All keys from the least count on that leaves `most` of them or fewer."""
+    # Counts above the sixteenth doubling share their leading digits, so there are few levels.
+    level = F.when(F.col("n") < 1 << 16, F.col("n")).otherwise(F.pow(F.lit(2.0), F.floor(F.log2("n"))).cast("long"))
+    levels = spark_counts.groupBy(level.alias("level")).count().toArrow().to_pandas().sort_values("level", ascending=False)
+    fit = levels["level"][levels["count"].cumsum() <= most]
+    least = int(fit.min()) if len(fit) else 1 << 62
+    return KnownCounts(spark_counts.where(F.col("n") >= least).select(key, "n").toArrow().to_pandas(), key)
+
+
+def _before(words: np.ndarray) -> np.ndarray:
+    """The token before each one. A text's first word follows an end, so that an end counts as often as texts start."""
+    return np.concatenate([[END], words[:-1]])
+
+
+def _pairs(words: np.ndarray) -> np.ndarray:
+    return mixed(_before(words)) + words
+
+
+def _steps(counts: np.ndarray) -> np.ndarray:
+    """Counts in quarter octaves: 0 for 1, 4 for 2, 8 for 4."""
+    return np.round(4 * np.log2(np.maximum(counts, 1))).astype(np.int64)
 
 
 def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
@@ -67,11 +87,11 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[order][first], np.add.reduceat(counts[order], first) if len(keys) else counts
 
 
-def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each distinct token of a task with its count; merged whenever two million wait."""
+def _counted(batches: Iterator[pd.DataFrame], keys_of: Callable[[np.ndarray], np.ndarray]) -> Iterator[pd.DataFrame]:
+    """Each distinct key of a task's tokens with its count; merged whenever two million wait."""
     keys, counts, waiting = [], [], 0
     for _, words, _ in _slices(batches):
-        found, n = np.unique(words, return_counts=True)
+        found, n = np.unique(keys_of(words), return_counts=True)
         keys.append(found)
         counts.append(n)
         waiting += len(found)
@@ -79,20 +99,16 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             found, n = _summed(np.concatenate(keys), np.concatenate(counts))
             keys, counts, waiting = [found], [n], 0
             if len(found) > 1_000_000:
-                yield pd.DataFrame({"word": found.view(np.int64), "n": n})
+                yield pd.DataFrame({"key": found.view(np.int64), "n": n})
                 keys, counts = [], []
     if keys:
         found, n = _summed(np.concatenate(keys), np.concatenate(counts))
-        yield pd.DataFrame({"word": found.view(np.int64), "n": n})
+        yield pd.DataFrame({"key": found.view(np.int64), "n": n})
 
 
-def _cells(context: int, pairs: np.ndarray, single: np.ndarray) -> pd.DataFrame:
-    """One context's pairs with common words, those of like counts together, with their mean counts."""
-    met = np.flatnonzero(pairs)
-    n, c1 = pairs[met].astype(float), single[met].astype(float)
-    cell, number = np.unique(np.round(8 * np.log2(c1)) * 1000 + np.round(8 * np.log2(n)), return_inverse=True)
-    total, mean = np.bincount(number, n, len(cell)), lambda x: np.bincount(number, n * x, len(cell))
-    return pd.DataFrame({"context": float(context), "n": total, "c1": mean(c1) / total, "c2": mean(n) / total})
+def bucket_of(context: np.ndarray) -> np.ndarray:
+    """One bucket for contexts never seen, then one per power of two of the context's count."""
+    return np.where(context < 1, 0, 1 + np.floor(np.log2(np.maximum(context, 1)))).astype(int)
 
 
 def mixture_weights(cells: pd.DataFrame, buckets: int, rounds: int = 50) -> np.ndarray:
@@ -110,92 +126,127 @@ def mixture_weights(cells: pd.DataFrame, buckets: int, rounds: int = 50) -> np.n
     return weights
 
 
-def score_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def learned_mixture(cells: pd.DataFrame, total: int, distinct: int) -> np.ndarray:
+    """Mixture weights per bucket of contexts, from training tokens that are each taken out of all counts.
+
+    `cells` has the number `n` of tokens whose context, word and pair counts are `cp`, `c1` and `c2`, in quarter octaves.
+    """
+    cp, c1, c2 = (2.0 ** (cells[c].to_numpy(float) / 4) - 1 for c in ("cp", "c1", "c2"))
+    held_out = pd.DataFrame({"bucket": bucket_of(cp), "p2": np.minimum(c2 / np.maximum(cp, 1), 1), "p1": c1 / max(total - 1, 1), "p0": 1 / (distinct + 1), "n": cells["n"].to_numpy(float)})
+    weights = mixture_weights(held_out, 65)
+    weights[0, 0] = 0  # nothing follows a context that was never seen
+    return weights / weights.sum(1, keepdims=True)
+
+
+def score_texts(spark: SparkSession, docs: DataFrame, common_words: int = COMMON_WORDS, common_pairs: int = COMMON_PAIRS) -> DataFrame:
     """Score the `text` of all documents with a model of those whose boolean `train` is true.
 
-    P(word | previous) mixes three estimates: the bigram's and the word's relative frequency, and
-    1 / (distinct words + 1). The mixture depends on how often the previous word occurs (one
-    bucket per power of two) and is learned on held-out counts: each training token in turn is
-    taken out of all counts and predicted. The most frequent words are contexts of their own, the
-    others share one.
+    P(word | previous) mixes three estimates: the bigram's relative frequency among all that follow
+    the previous word, the word's own, and 1 / (distinct words + 1). Every word is a context. The
+    mixture depends on how often the previous word occurs (one bucket per power of two) and is
+    learned on held-out counts: each training token in turn is taken out of all counts and predicted.
 
     Gives per doc_id: `n_tokens`, `n_known` (tokens seen in training), `train_tokens`, `base_score` (log10
     probability by single words with 0.1 added to each count) and `score` (log10 probability by
     the model). A null text counts as empty; rows that share a doc_id, or have none, are added up.
 
-    Counts of common words fit every task. Tokens of all other words are shuffled by word, which
-    brings a word's occurrences together with the documents that need its count.
+    Frequent words and pairs are known to every task. Other pairs are shuffled, which brings a pair's
+    occurrences together; only documents whose pair occurs elsewhere get a correction back. How many
+    are known to tasks changes the work, never the result.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("train", F.lit(False)).alias("train"))
+    docs = docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("train", F.lit(False)).alias("train")
+    )
     seen = docs.where("train").select("text")
-    words = written(seen.mapInPandas(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), spark, "lm-words")
+    words = seen.mapInPandas(lambda batches: _counted(batches, lambda words: words), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    words = written(words, spark, "lm-words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = words.orderBy(F.desc("n"), "word").limit(COMMON).toArrow().to_pandas()
-    lexicon = Lexicon(common["word"].to_numpy(np.int64).view(np.uint64))
-    single = common["n"].to_numpy(np.int64)
-    size = lexicon.size + 1  # the last column counts the context with any word that is not common
-
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = np.zeros((CONTEXTS + 2) * size, np.int64)
-        for _, words, counts in _slices(batches):
-            number = lexicon.numbers(words)
-            found += np.bincount(lexicon.contexts(number, counts) * size + np.where(number < 0, size - 1, number), minlength=len(found))
-        met = np.flatnonzero(found)
-        yield pd.DataFrame({"pair": met, "n": found[met]})
-
-    counted = seen.mapInPandas(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow().to_pandas()
-    double = np.zeros((CONTEXTS + 2) * size, np.int32 if total < 1 << 31 else np.int64)
-    double[counted["pair"]] = counted["n"]
-    double = double.reshape(CONTEXTS + 2, size)
-    context = double.sum(1, dtype=np.int64)
-    bucket = np.log2(np.maximum(context, 1)).astype(int)
-
-    def rest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    known = most_frequent(words, "key", common_words)
+
+    def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Tokens that have, or follow, a word unknown to tasks; those of one pair in one text together."""
         for rows, words, counts in _slices(batches):
-            number = lexicon.numbers(words)
-            other = np.flatnonzero(number < 0)
-            text = np.repeat(np.arange(len(rows)), counts)[other]
+            c1, before = known.of(words), _before(words)
+            cp = np.where(before == END, known.of(np.array([END]))[0], np.concatenate([[0], c1[:-1]]))
+            at = np.flatnonzero((c1 == 0) | (cp == 0))
+            text = np.repeat(np.arange(len(rows)), counts)[at]
+            _, one, n = np.unique(mixed(_pairs(words)[at] + mixed(text.astype(np.uint64))), return_index=True, return_counts=True)
+            at, text = at[one], text[one]
             yield pd.DataFrame({
-                "word": words[other].view(np.int64), "context": lexicon.contexts(number, counts)[other].astype(np.int16),
+                "before": before[at].view(np.int64), "word": words[at].view(np.int64), "cp": cp[at], "c1": c1[at], "n": n,
                 "doc_id": rows["doc_id"].to_numpy()[text], "train": rows["train"].to_numpy()[text],
             })
 
-    trained = F.col("train").cast("int")
-    uncommon = docs.mapInPandas(rest, "word long, context short, doc_id long, train boolean")
-    uncommon = uncommon.withColumn("c1", F.sum(trained).over(Window.partitionBy("word")))
-    uncommon = uncommon.withColumn("c2", F.sum(trained).over(Window.partitionBy("word", "context")))
-    uncommon = written(uncommon.groupBy("doc_id", "train", "context", "c1", "c2").agg(F.count("*").alias("n")), spark, "lm-tokens")
-
-    # Held-out counts, in cells of an eighth of an octave.
-    octave = lambda c: F.round(8 * F.log2(F.col(c)))
-    cells = uncommon.where("train").groupBy("context", octave("c1").alias("a"), octave("c2").alias("b"))
-    cells = cells.agg(F.sum("n").alias("n"), F.expr("sum(n * c1) / sum(n)").alias("c1"), F.expr("sum(n * c2) / sum(n)").alias("c2")).toArrow().to_pandas()
-    cells = pd.concat([cells[["context", "n", "c1", "c2"]].astype(float), *(_cells(k, row[:-1], single) for k, row in enumerate(double))])
-    row = cells["context"].to_numpy(int)
-    cells = cells.assign(bucket=bucket[row], p2=(cells["c2"] - 1) / np.maximum(context[row] - 1, 1), p1=(cells["c1"] - 1) / max(total - 1, 1), p0=1 / (distinct + 1))
-    mixture = mixture_weights(cells, int(bucket.max()) + 1)[bucket]
-    scale = mixture / np.column_stack([np.maximum(context, 1), np.full(len(context), max(total, 1)), np.full(len(context), distinct + 1)])
+    # A word unknown to tasks has all its occurrences here; the others are spread by pair.
+    trained, pair = F.when(F.col("train"), F.col("n")).otherwise(0), F.xxhash64("before", "word")
+    summed = lambda count, key: F.when(F.col(count) > 0, F.col(count)).otherwise(F.sum(trained).over(Window.partitionBy(F.when(F.col(count) > 0, pair).otherwise(F.col(key)))))
+    others = docs.mapInPandas(rare, "before long, word long, cp long, c1 long, n long, doc_id long, train boolean")
+    others = others.withColumn("c2", F.sum(trained).over(Window.partitionBy("before", "word"))).withColumn("c1", summed("c1", "word")).withColumn("cp", summed("cp", "before"))
+    others = written(others.groupBy("doc_id", "train", "cp", "c1", "c2").agg(F.sum("n").alias("n")), spark, "lm-rare-words")
+
+    def known_pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where a token and the one before are known to tasks, and both counts."""
+        c1 = known.of(words)
+        cp = np.concatenate([known.of(np.array([END])), c1[:-1]])
+        at = np.flatnonzero((c1 > 0) & (cp > 0))
+        return at, cp[at], c1[at]
+
+    def pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, words, _ in _slices(batches):
+            at, cp, c1 = known_pairs(words)
+            pairs, one, n = np.unique(_pairs(words)[at], return_index=True, return_counts=True)
+            yield pd.DataFrame({"key": pairs.view(np.int64), "steps": (_steps(cp[one]) * 256 + _steps(c1[one])).astype(np.int32), "n": n.astype(np.int32)})
+
+    # Pairs met four times or more are told apart, to find the frequent ones; the rest only feed the mixture.
+    pairs = seen.mapInPandas(pair_counts, "key long, steps int, n int").groupBy("key", "steps").agg(F.sum("n").alias("n"))
+    pairs = written(pairs.groupBy(F.when(F.col("n") >= 4, F.col("key")).alias("key"), "steps", "n").agg(F.count("*").alias("pairs")), spark, "lm-pairs")
+    steps = lambda c: F.round(4 * F.log2(c)).cast("int")
+    met = pairs.select(F.expr("steps div 256").alias("cp"), (F.col("steps") % 256).alias("c1"), steps("n").alias("c2"), (F.col("n") * F.col("pairs")).alias("n"))
+    met = met.unionByName(others.where("train").select(steps("cp").alias("cp"), steps("c1").alias("c1"), steps("c2").alias("c2"), "n"))
+    mixture = learned_mixture(met.groupBy("cp", "c1", "c2").agg(F.sum("n").alias("n")).toArrow().to_pandas().sort_values(["cp", "c1", "c2"]), total, distinct)
+    frequent = most_frequent(pairs.where("key IS NOT NULL"), "key", common_pairs)
+    scale = mixture / np.array([1, max(total, 1), distinct + 1])
     divisor = total + 0.1 * (distinct + 1)
 
-    def common_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parts(words: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For tokens of known pairs: place, word count, estimate without the bigram, what one bigram adds, pair, its count."""
+        at, cp, c1 = known_pairs(words)
+        weight, pairs = scale[bucket_of(cp)], _pairs(words)[at]
+        return at, c1, weight[:, 1] * c1 + weight[:, 2], weight[:, 0] / cp, pairs, frequent.of(pairs)
+
+    def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Sums over known pairs; a pair that is not frequent counts as met in its own text only."""
         for rows, words, counts in _slices(batches):
-            number = lexicon.numbers(words)
-            before, here = lexicon.contexts(number, counts), number >= 0
-            text, before, number = np.repeat(np.arange(len(rows)), counts)[here], before[here], number[here]
-            p = scale[before, 0] * double[before, number] + scale[before, 1] * single[number] + scale[before, 2]
+            at, c1, rest, one, _, c2 = parts(words)
+            text = np.repeat(np.arange(len(rows)), counts)[at]
+            c2 = np.where(c2 > 0, c2, rows["train"].to_numpy()[text])
             added = lambda x: np.bincount(text, x, len(rows))
             yield pd.DataFrame({
                 "doc_id": rows["doc_id"].to_numpy(), "n_tokens": counts, "n_known": np.bincount(text, minlength=len(rows)),
-                "base_score": added(np.log10((single[number] + 0.1) / divisor)), "score": added(np.log10(p)),
+                "base_score": added(np.log10((c1 + 0.1) / divisor)), "score": added(np.log10(rest + one * c2)),
+            })
+
+    def uncommon(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, words, counts in _slices(batches):
+            at, _, rest, one, pairs, c2 = parts(words)
+            open_ = np.flatnonzero(c2 == 0)
+            text = np.repeat(np.arange(len(rows)), counts)[at[open_]]
+            yield pd.DataFrame({
+                "pair": pairs[open_].view(np.int64), "doc_id": rows["doc_id"].to_numpy()[text],
+                "gain": (one[open_] / rest[open_]).astype(np.float32), "train": rows["train"].to_numpy()[text],
             })
 
-    fields = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    first = docs.select("doc_id", "text").mapInPandas(common_part, fields)
-    weight = lambda k: F.element_at(F.array(*[F.lit(float(x)) for x in scale[:, k]]), F.col("context") + 1)
-    other = uncommon.select(
-        "doc_id", F.lit(0).cast("long").alias("n_tokens"), F.when(F.col("c1") > 0, F.col("n")).otherwise(0).alias("n_known"),
-        (F.col("n") * F.log10((F.col("c1") + 0.1) / divisor)).alias("base_score"),
-        (F.col("n") * F.log10(weight(0) * F.col("c2") + weight(1) * F.col("c1") + weight(2))).alias("score"),
+    own = F.col("train").cast("int")
+    corrections = docs.mapInPandas(uncommon, "pair long, doc_id long, gain float, train boolean")
+    corrections = corrections.withColumn("c2", F.sum(own).over(Window.partitionBy("pair"))).where(F.col("c2") != own)
+    corrections = corrections.groupBy("doc_id").agg(F.sum(F.log10((1 + F.col("gain").cast("double") * F.col("c2")) / (1 + F.col("gain").cast("double") * own))).alias("score"))
+    weight = lambda k: F.element_at(F.array(*[F.lit(float(x)) for x in scale[:, k]]), F.when(F.col("cp") < 1, 1).otherwise(F.floor(F.log2("cp")) + 2).cast("int"))
+    probability = weight(0) * F.col("c2") / F.greatest("cp", F.lit(1)) + weight(1) * F.col("c1") + weight(2)
+    other = others.select(
+        "doc_id", F.lit(0).alias("n_tokens"), F.when(F.col("c1") > 0, F.col("n")).otherwise(0).alias("n_known"),
+        (F.col("n") * F.log10((F.col("c1") + 0.1) / divisor)).alias("base_score"), (F.col("n") * F.log10(probability)).alias("score"),
     )
-    summed = first.unionByName(other).groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
-    return summed.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+    first = docs.mapInPandas(local, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    every = first.unionByName(other).unionByName(corrections, allowMissingColumns=True)
+    sums = every.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
+    return sums.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
