@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 
@@ -16,12 +17,20 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    """base ** 0 .. base ** (n - 1), modulo 2 ** 64."""
+def _power_table(base: int, n: int) -> np.ndarray:
     out = np.ones(1, np.uint64)
     while len(out) < n:
         out = np.concatenate([out, out * np.uint64(pow(base, len(out), 1 << 64))])
-    return out[:n]
+    return out
+
+
+_kept_powers = lru_cache(maxsize=2)(_power_table)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """base ** 0 .. base ** (n - 1), modulo 2 ** 64. Tables of the usual length are kept, longer ones are not."""
+    usual = 1 << 19
+    return (_kept_powers(base, usual) if n <= usual else _power_table(base, n))[:n]
 
 
 class TextBlock:

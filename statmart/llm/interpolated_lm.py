@@ -42,12 +42,11 @@ class KnownCounts:
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         """The count of each key, or 0 if it is not among them."""
-        found = np.zeros(len(keys), np.int64)
-        if len(self.keys) and len(keys):
-            order = np.argsort(keys)  # sorted look-ups stay close together in memory
-            at = np.minimum(np.searchsorted(self.keys, keys[order]), len(self.keys) - 1)
-            found[order] = np.where(self.keys[at] == keys[order], self.counts[at], 0)
-        return found
+        if not len(self.keys) or not len(keys):
+            return np.zeros(len(keys), np.int64)
+        once = np.unique(keys)  # few and sorted, so that look-ups stay close together in memory
+        at = np.minimum(np.searchsorted(self.keys, once), len(self.keys) - 1)
+        return np.where(self.keys[at] == once, self.counts[at], 0)[np.searchsorted(once, keys)]
 
 
 def most_frequent(spark_counts: DataFrame, key: str, most: int) -> KnownCounts:
@@ -208,45 +207,40 @@ def score_texts(spark: SparkSession, docs: DataFrame, common_words: int = COMMON
     scale = mixture / np.array([1, max(total, 1), distinct + 1])
     divisor = total + 0.1 * (distinct + 1)
 
-    def parts(words: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For tokens of known pairs: place, word count, estimate without the bigram, what one bigram adds, pair, its count."""
-        at, cp, c1 = known_pairs(words)
-        weight, pairs = scale[bucket_of(cp)], _pairs(words)[at]
-        return at, c1, weight[:, 1] * c1 + weight[:, 2], weight[:, 0] / cp, pairs, frequent.of(pairs)
+    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Sums over known pairs, and the pairs that are not frequent, which count as met in their own text only.
 
-    def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Sums over known pairs; a pair that is not frequent counts as met in its own text only."""
+        `kind` is 0 for a held-out pair, 1 for a training pair, and 2 to 5 for the sums of a text.
+        """
         for rows, words, counts in _slices(batches):
-            at, c1, rest, one, _, c2 = parts(words)
-            text = np.repeat(np.arange(len(rows)), counts)[at]
-            c2 = np.where(c2 > 0, c2, rows["train"].to_numpy()[text])
-            added = lambda x: np.bincount(text, x, len(rows))
-            yield pd.DataFrame({
-                "doc_id": rows["doc_id"].to_numpy(), "n_tokens": counts, "n_known": np.bincount(text, minlength=len(rows)),
-                "base_score": added(np.log10((c1 + 0.1) / divisor)), "score": added(np.log10(rest + one * c2)),
-            })
-
-    def uncommon(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows, words, counts in _slices(batches):
-            at, _, rest, one, pairs, c2 = parts(words)
+            at, cp, c1 = known_pairs(words)
+            weight, pairs = scale[bucket_of(cp)], _pairs(words)[at]
+            rest, one, c2 = weight[:, 1] * c1 + weight[:, 2], weight[:, 0] / cp, frequent.of(pairs)
+            text, ids, train = np.repeat(np.arange(len(rows)), counts)[at], rows["doc_id"].to_numpy(), rows["train"].to_numpy()
             open_ = np.flatnonzero(c2 == 0)
-            text = np.repeat(np.arange(len(rows)), counts)[at[open_]]
+            spread = np.cumsum(words)[np.cumsum(counts) - 1].view(np.int64)  # differs even between equal texts and ids
+            score = np.log10(rest + one * np.where(c2 > 0, c2, train[text]))
+            sums = [counts, np.bincount(text, minlength=len(rows)), np.bincount(text, np.log10((c1 + 0.1) / divisor), len(rows)), np.bincount(text, score, len(rows))]
             yield pd.DataFrame({
-                "pair": pairs[open_].view(np.int64), "doc_id": rows["doc_id"].to_numpy()[text],
-                "gain": (one[open_] / rest[open_]).astype(np.float32), "train": rows["train"].to_numpy()[text],
+                "pair": np.concatenate([pairs[open_].view(np.int64), np.tile(spread, 4)]), "doc_id": np.concatenate([ids[text[open_]], np.tile(ids, 4)]),
+                "value": np.concatenate([(one[open_] / rest[open_]).astype(np.float32), *sums]),
+                "kind": np.concatenate([train[text[open_]], np.repeat([2, 3, 4, 5], len(rows))]).astype(np.int8),
             })
 
-    own = F.col("train").cast("int")
-    corrections = docs.mapInPandas(uncommon, "pair long, doc_id long, gain float, train boolean")
-    corrections = corrections.withColumn("c2", F.sum(own).over(Window.partitionBy("pair"))).where(F.col("c2") != own)
-    corrections = corrections.groupBy("doc_id").agg(F.sum(F.log10((1 + F.col("gain").cast("double") * F.col("c2")) / (1 + F.col("gain").cast("double") * own))).alias("score"))
+    # A pair's count adds up its training rows; the sums of texts only pass through.
+    own = (F.col("kind") == 1).cast("int")
+    first = docs.mapInPandas(scored, "pair long, doc_id long, value double, kind byte").withColumn("c2", F.sum(own).over(Window.partitionBy("pair")))
+    correction = F.log10((1 + F.col("value") * F.col("c2")) / (1 + F.col("value") * own))
+    of_kind = lambda k: F.when(F.col("kind") == k, F.col("value")).otherwise(0.0)
+    first = first.where((F.col("kind") > 1) | (F.col("c2") != own)).select(
+        "doc_id", of_kind(2).cast("long").alias("n_tokens"), of_kind(3).cast("long").alias("n_known"), of_kind(4).alias("base_score"),
+        F.when(F.col("kind") < 2, correction).otherwise(of_kind(5)).alias("score"),
+    )
     weight = lambda k: F.element_at(F.array(*[F.lit(float(x)) for x in scale[:, k]]), F.when(F.col("cp") < 1, 1).otherwise(F.floor(F.log2("cp")) + 2).cast("int"))
     probability = weight(0) * F.col("c2") / F.greatest("cp", F.lit(1)) + weight(1) * F.col("c1") + weight(2)
     other = others.select(
         "doc_id", F.lit(0).alias("n_tokens"), F.when(F.col("c1") > 0, F.col("n")).otherwise(0).alias("n_known"),
         (F.col("n") * F.log10((F.col("c1") + 0.1) / divisor)).alias("base_score"), (F.col("n") * F.log10(probability)).alias("score"),
     )
-    first = docs.mapInPandas(local, "doc_id long, n_tokens long, n_known long, base_score double, score double")
-    every = first.unionByName(other).unionByName(corrections, allowMissingColumns=True)
-    sums = every.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
+    sums = first.unionByName(other).groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
     return sums.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
