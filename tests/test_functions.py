@@ -28,6 +28,10 @@ def test_clean_int(spark):
     assert _eval(spark, sf.clean_int, values) == [2467, 1234, 7, None, None, None, None, None, 1000500, None, None, None]
 
 
+def test_clean_int_of_marks_and_line_breaks(spark):
+    assert _eval(spark, sf.clean_int, ["12\n", "..", ".", "1.a", "1\u00a0234", "1.2\n3", "99999999999999999999.0"]) == [12, None, None, None, 1234, 123, None]
+
+
 def test_clean_count_keeps_inner_space_as_invalid(spark):
     assert _eval(spark, sf.clean_count, ["1.200", " 45 ", "..", "nan", "1 234", None]) == [1200, 45, None, None, None, None]
 
