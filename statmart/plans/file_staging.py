@@ -19,10 +19,9 @@ def stage_files(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
 
     They equal those staged from the landing tables, but that row ids count within a file and an empty cell is a missing one.
     """
-    records = read_records(spark, raw_dir)
     other = ~F.col("file_name").isin(SECTOR_FILE, DEATHS_FILE)
     file_id = F.xxhash64(*FILE)
-    cells = record_cells(records.filter(other & (F.col("record_no") >= FIRST_DATA_LINE)), CELL_COLUMNS)
+    cells = record_cells(read_records(spark, raw_dir, other).filter(F.col("record_no") >= FIRST_DATA_LINE), CELL_COLUMNS)
     lines = cells.select(
         file_id.alias("fetch_id"), F.col("record_no").alias("line_id"), F.col("record_no").alias("line_no"),
         F.concat_ws(FIELD_SEPARATOR, *[F.coalesce(c, F.lit("")) for c in CELL_COLUMNS]).alias("line"),
@@ -31,7 +30,7 @@ def stage_files(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     files = files.select(file_id.alias("fetch_id"), *FILE, year_from_file_name("file_name").alias("year"))
     population = st.drop_incomplete_population(st.clean_population(lines, files)).select(*st.POPULATION_COLUMNS)
 
-    table = lambda name, header: record_cells(records.filter((F.col("file_name") == name) & (F.col("record_no") > 1)), header)
+    table = lambda name, header: record_cells(read_records(spark, raw_dir, F.col("file_name") == name).filter(F.col("record_no") > 1), header)
     sector = st.stage_sector(None, table(SECTOR_FILE, SECTOR_HEADER))
     deaths = st.stage_deaths(None, table(DEATHS_FILE, DEATHS_HEADER).withColumnRenamed("record_no", "row_id"))
     return {"population": population, "sector": sector, "deaths": deaths}

@@ -76,6 +76,17 @@ def test_records_survive_a_split_inside_quoted_cells(spark, tmp_path):
     assert [r.record_no for r in got] == list(range(1, 401))
 
 
+def test_only_the_wanted_files_are_read_and_their_text_is_not_shuffled_for_a_join(spark, tmp_path):
+    for name in ("a.csv", "b.csv"):
+        folder = tmp_path / "country=XAAA" / f"file_name={name}"
+        folder.mkdir(parents=True)
+        (folder / "part-0.csv").write_text('1,"x\ny"\n2,z\n3,w\n')
+    records = read_records(spark, str(tmp_path), F.col("file_name") == "a.csv")
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: []" not in plan and "SortMergeJoin" not in plan
+    assert sorted(tuple(r) for r in records.collect()) == [("XAAA", "a.csv", 1, '1,"x\ny"'), ("XAAA", "a.csv", 2, "2,z"), ("XAAA", "a.csv", 3, "3,w")]
+
+
 def test_one_country_with_huge_values_does_not_stop_the_others(spark, zone):
     deaths = {(r.COUNTRY, r.SEX): r.TOTAL for r in jobs.stage_deaths(spark, zone).collect()}
     assert deaths == {("XAAA", "Hombres"): 8, ("XAAA", "Mujeres"): 8, ("XBBB", "Hombres"): 10**18, ("XBBB", "Mujeres"): 10**18}
