@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 from statmart.plans import staging as st
 from statmart.plans.etl import run_concurrently
-from statmart.plans.warehouse import TABLE_NAMES, build_tables, warehouse_gate
+from statmart.plans.warehouse import (
+    POPULATION_MEASURES,
+    TABLE_NAMES,
+    broken_rules,
+    build_tables,
+    dim_province,
+    prepare_population,
+    warehouse_gate,
+)
 from statmart.sinks.tables import write_replace
 from statmart.sinks.workspace import Workspace, path_exists, remove_own_path
 from statmart.sources.deliveries import successful_fetches
@@ -47,10 +55,29 @@ def country_states(files: DataFrame, countries: DataFrame, runs: int = RUNS) ->
     return starts.select("country", F.concat_ws("@", "country", "since").alias("state"), "since", until.alias("until"))
 
 
-def _stage_states(landing: Landing, states: DataFrame, files: DataFrame) -> dict[str, DataFrame]:
+def doubtful_population(spark: SparkSession, population: DataFrame, provinces: DataFrame, run: str) -> DataFrame:
+    """The staged population rows that decide which violations a load of any of the downloads (``FETCH_ID``) has.
+
+    Tables built from population rows hold values of single rows, merged by municipality. So a municipality
+    without a row that breaks a column limit or lacks its province can't fail in any state, and its rows
+    are left out. The others, listed in the folder ``run``, keep all their rows. One row per download and year
+    stays to tell what was staged.
+    """
+    keys = ["COUNTRY", "CPRO", "MUN_NUMBER"]
+    rows = prepare_population(population)
+    named = rows.withColumnsRenamed({source: measure for measure, source in POPULATION_MEASURES.items()})
+    broken = named.filter(broken_rules("dim_municipality") + broken_rules("fact_population_municipality") > 0).select(*keys)
+    strays = rows.select(*keys).join(provinces, ["COUNTRY", "CPRO"], "left_anti").select(*keys)
+    first = rows.groupBy("FETCH_ID", "YEAR").agg(F.min_by(F.struct(*rows.columns), "LINE_ID").alias("_row")).select("_row.*")
+    write_replace(broken.unionByName(strays).distinct(), f"{run}/doubtful")  # mostly few, which spares a shuffle of all rows
+    return rows.join(spark.read.parquet(f"{run}/doubtful"), keys, "left_semi").unionByName(first)
+
+
+def _stage_states(spark: SparkSession, landing: Landing, states: DataFrame, files: DataFrame, run: str) -> dict[str, DataFrame]:
     """The four staged datasets with the state in place of the country.
 
-    Population lines are staged once per download. Sector and deaths values depend on all rows of
+    Population lines are staged once per download, into the folder ``run``, and only those that the checks
+    can find fault with are repeated for each state. Sector and deaths values depend on all rows of
     their dataset, so these are staged once for each set of current files.
     """
     held = files.withColumnsRenamed({"since": "_since", "until": "_until"}).join(states, "country")
@@ -69,7 +96,10 @@ def _stage_states(landing: Landing, states: DataFrame, files: DataFrame) -> dict
 
     population = st.stage_population(landing.fetch_log, landing.population_lines, current_only=False, keep_fetch_id=True)
     downloads = held.filter(F.col("dataset") == "population").select(F.col("fetch_id").alias("FETCH_ID"), "state")
-    territory = st.stage_territory(landing.territory_rows).withColumn("_country", F.col("COUNTRY"))
+    write_replace(population, f"{run}/population")
+    territory = st.stage_territory(landing.territory_rows)
+    population = doubtful_population(spark, spark.read.schema(population.schema).parquet(f"{run}/population"), dim_province(territory), run)
+    territory = territory.withColumn("_country", F.col("COUNTRY"))
     return {
         "population": by_state(population, downloads, "FETCH_ID"),
         "territory": by_state(territory, states.select(F.col("country").alias("_country"), "state"), "_country"),
@@ -88,8 +118,8 @@ def replay_runs(spark: SparkSession, landing: Landing, ws: Workspace) -> DataFra
     files = file_intervals(landing.fetch_log)
     write_replace(country_states(files, countries), f"{run}/states")
     states = spark.read.parquet(f"{run}/states")
-    staged = _stage_states(landing, states, files)
     try:
+        staged = _stage_states(spark, landing, states, files, run)
         run_concurrently({n: (lambda n=n: write_replace(staged[n], f"{run}/staged/{n}")) for n in staged})
         stored = {n: spark.read.schema(df.schema).parquet(f"{run}/staged/{n}") for n, df in staged.items()}
         built = build_tables(stored["population"], stored["territory"], stored["sector"], stored["deaths"])

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from statmart import jobs
 from statmart.plans import file_staging, load_history, replica
-from statmart.plans.warehouse import TABLE_NAMES
+from statmart.plans.etl import STAGING_SCHEMAS
+from statmart.plans.warehouse import TABLE_NAMES, build_tables, dim_province, warehouse_gate
 from statmart.sources.csv_records import read_records, record_cells
 from statmart.sources.landing import read_landing
 from tests.landing_builder import LandingBuilder
@@ -132,6 +133,23 @@ def test_history_keeps_each_run_once(spark, zone):
     assert jobs.load_history(spark, zone).count() == len(rows)
 
 
+def test_only_doubtful_municipalities_are_checked_for_each_state(spark, tmp_path):
+    row = lambda line, fetch, province, number, name, people: ("XAAA", province, "North", number, name, people, 1, 1, 2010 + fetch, line, fetch)
+    rows = [row(1, 1, "01", 1, "Mill", 5), row(2, 1, "01", 2, "Hill", 5), row(3, 1, "01", 3, "Ford", 2**31), row(4, 1, "07", 4, "Lake", 5)]
+    rows += [row(5, 2, "01", 1, "Mill", 6), row(6, 2, "01", 2, "Hill", 6), row(7, 2, "01", 3, "Ford", 6), row(8, 2, "01", 5, "N" * 201, 6)]
+    population = spark.createDataFrame(rows, STAGING_SCHEMAS["population"] + ", FETCH_ID bigint")
+    territory = spark.createDataFrame([("XAAA", 1, "Coast", "01", "North", 1)], STAGING_SCHEMAS["territory"])
+    sector, deaths = (spark.createDataFrame([], STAGING_SCHEMAS[d]) for d in ("sector", "deaths"))
+    kept = load_history.doubtful_population(spark, population, dim_province(territory), str(tmp_path))
+    # Lines 1 and 5 are the first of their downloads; Hill never fails and is left out.
+    assert {r.LINE_ID for r in kept.collect()} == {1, 3, 4, 5, 7, 8}
+    violations = lambda df: sorted(map(tuple, warehouse_gate(build_tables(df, territory, sector, deaths)).collect()))
+    for fetches in ([1], [2], [1, 2]):
+        of = F.col("FETCH_ID").isin(fetches)
+        found = violations(population.filter(of))
+        assert found and violations(kept.filter(of)) == found
+
+
 def test_intervals_follow_the_newest_request_that_has_landed(spark):
     at = lambda day, hour=0: dt.datetime(2025, 1, day, hour, tzinfo=dt.timezone.utc)
     log = [(1, at(1), at(1)), (2, at(4), at(9)), (3, at(5), at(5, 3)), (4, at(6), None)]
