@@ -329,8 +329,9 @@ def cause_share_by_province(fact_deaths: DataFrame, all_causes: str = ALL_CAUSES
         .groupBy(*keys, "DEATH_CAUSE_CODE")
         .agg(F.sum("TOTAL_DEATHS").cast("long").alias("deaths"))
     )
-    totals = per_cause.groupBy(*keys).agg(F.sum("deaths").alias("_total"))
-    return per_cause.join(totals, keys).select(
+    # A group holds one row per cause, so a window is small and spares a second pass over the fact and a join.
+    totals = F.sum("deaths").over(Window.partitionBy(*keys))
+    return per_cause.withColumn("_total", totals).select(
         *keys,
         "DEATH_CAUSE_CODE",
         "deaths",
