@@ -119,6 +119,12 @@ def _sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"doc_id": keys[a:b], "content": content, "sketches": [order_sketches(p) if len(p) else None for p in parts]})
 
 
+def _marked(bitmap: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether the place of each id is marked. The bits stay packed, since the bitmap goes through the driver to every task."""
+    place = ids % (64 * len(bitmap))
+    return (bitmap[place // 64] >> (place % 64) & 1).astype(bool)
+
+
 def _shingles_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """doc_id, shingles, their number `size` and `profile` of the documents with one of the ids, and of few others.
 
@@ -130,11 +136,10 @@ def _shingles_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     marks = ids.select(place.alias("place")).groupBy(F.expr("place div 64").alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow().to_pandas()
     bitmap = np.zeros(MARKS // 64, np.int64)
     bitmap[marks["at"]] = marks["bits"]
-    marked = np.unpackbits(bitmap.view(np.uint8), bitorder="little").view(bool)
 
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch = batch[marked[batch["doc_id"].to_numpy(np.int64) % MARKS]]
+            batch = batch[_marked(bitmap, batch["doc_id"].to_numpy(np.int64))]
             keys, texts = batch["doc_id"].to_numpy(), batch["text"].tolist()
             for a, b in text_slices(texts):
                 shingles, count = labelled_shingles(texts[a:b])

@@ -37,6 +37,14 @@ def tested(monkeypatch):
     return counts
 
 
+def test_marks_are_read_from_packed_bits():
+    bitmap = np.zeros(2, np.int64)
+    for place in (0, 63, 100):
+        bitmap.view(np.uint64)[place // 64] |= np.uint64(1 << place % 64)
+    ids = np.array([-128, 0, 1, 63, 100, 101, 191])
+    assert order_minhash._marked(bitmap, ids).tolist() == [True, True, False, True, True, False, True]
+
+
 def test_nearly_all_links_of_edited_texts_are_found(spark):
     rng = random.Random(4)
     texts = []
