@@ -43,11 +43,28 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     words all stay.
     """
     # The hash of a single number is one-to-one, and spreads the keys evenly.
-    keyed = written(_carried(docs).withColumn("_key", F.xxhash64(F.monotonically_increasing_id())), spark, "pipeline-keys")
-    classes = near_duplicates(spark, keyed.select(F.col("_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "class_id")
+    rows = docs.select(F.xxhash64(F.monotonically_increasing_id()).alias("_key"), F.struct("*").alias("row"))
+    keyed = written(rows, spark, "pipeline-keys")
+    classes = near_duplicates(spark, keyed.select(F.col("_key").alias("doc_id"), F.col("row.text").alias("text")))
+    members = keyed.select("_key", F.col("row.doc_id").alias("doc_id")).join(classes.select(F.col("doc_id").alias("_key"), "class_id"), "_key")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_key")
-    first = keyed.select("_key", "doc_id").join(classes, "_key").groupBy("class_id").agg(F.min_by("_key", order).alias("_key"))
-    return keyed.join(first, "_key", "left_semi").select("row.*")
+    first = members.groupBy("class_id").agg(F.min_by("_key", order).alias("_first"))
+    copies = written(members.join(first, "class_id").where("_key <> _first").select("_key"), spark, "pipeline-copies")
+    return without_keys(keyed, copies).select("row.*")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, places: int = 1 << 23) -> DataFrame:
+    """The rows whose `_key` is not among the keys, of which there are few.
+
+    The keys are marked in a bitmap of fixed size. Rows on places without a mark stay where they are
+    read; only the others are shuffled to be compared with the keys themselves.
+    """
+    place = F.pmod("_key", F.lit(places))
+    at, bit = F.floor(place / 64), F.expr(f"shiftleft(1L, cast(pmod(_key, {places}) % 64 AS int))")
+    marks = keys.groupBy(at.alias("_at")).agg(F.bit_or(bit).alias("_bits"))
+    found = rows.join(F.broadcast(marks), at == F.col("_at"), "left")
+    marked = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+    return found.where(~marked).select(*rows.columns).unionByName(found.where(marked).select(*rows.columns).join(keys, "_key", "left_anti"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -180,7 +180,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     shared = texts.select("node", F.posexplode("sketches").alias("i", "sketch")).select("node", F.xxhash64("i", "sketch").alias("sketch"), "i")
     hubs = shared.groupBy("sketch", "i").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = shared.join(hubs, ["sketch", "i"]).where("node <> hub").groupBy("node", "hub").agg(F.count("*").alias("n"))
+    # Most sketches belong to one text only; what follows reads the others.
+    shared = written(shared.join(hubs, ["sketch", "i"]).select("sketch", "node", "hub"), spark, "duplicates-shared")
+    pairs = shared.where("node <> hub").groupBy("node", "hub").agg(F.count("*").alias("n"))
     pairs = written(pairs, spark, "duplicates-pairs")
 
     paired = pairs.select(F.col("node").alias("doc_id")).unionByName(pairs.select(F.col("hub").alias("doc_id")))

@@ -42,3 +42,20 @@ def test_no_documents_give_no_sequences(spark, folder, tmp_path):
     for table in ("documents", "labels"):
         spark.read.parquet(f"{folder}/{table}.parquet").limit(0).write.parquet(f"{empty}/{table}.parquet")
     assert corpus_pipeline.run(spark, empty).count() == 0
+
+
+@pytest.mark.parametrize("places", [64, 1 << 23])
+def test_rows_are_left_out_by_key_without_shuffling_the_others(spark, places):
+    rows = spark.range(1000).selectExpr("id - 500 AS _key", "struct(id) AS row")
+    keys = spark.createDataFrame([(-500,), (-1,), (63,), (499,), (7000,)], "_key long")
+    kept = corpus_pipeline.without_keys(rows, keys, places)
+    assert sorted(r._key for r in kept.collect()) == sorted(set(range(-500, 500)) - {-500, -1, 63, 499})
+    unmarked = kept._jdf.queryExecution().sparkPlan().children().apply(0)
+    assert "BroadcastHashJoin" in unmarked.toString() and "SortMergeJoin" not in unmarked.toString()
+
+
+def test_near_duplicates_are_dropped_without_a_join_of_whole_documents(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+    assert kept._jdf.queryExecution().sparkPlan().toString().lstrip().startswith("Union")
+    assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == list(range(60))
