@@ -33,20 +33,36 @@ def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class KnownCounts:
-    """Training counts of frequent words or pairs, by hash."""
+    """Training counts of frequent words or pairs, by hash.
+
+    The keys are sorted, and `first` tells where those with the same leading bits begin. As hashes are
+    spread evenly, these are few, so that a look-up takes a step or two.
+    """
 
     def __init__(self, table: pd.DataFrame, key: str) -> None:
-        keys = table[key].to_numpy(np.int64).view(np.uint64)
+        keys, counts = table[key].to_numpy(np.int64).view(np.uint64), table["n"].to_numpy(np.int64)
         order = np.argsort(keys)
-        self.keys, self.counts = keys[order], table["n"].to_numpy(np.int64)[order]
+        bits = max(len(keys).bit_length(), 1)
+        self.shift = np.uint64(64 - bits)
+        self.first = np.searchsorted(keys[order], np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+        # The last key has no count and ends every search.
+        self.keys = np.append(keys[order], np.uint64((1 << 64) - 1))
+        self.counts = np.append(counts[order], 0).astype(np.min_scalar_type(counts.max(initial=0)))
 
     def of(self, keys: np.ndarray) -> np.ndarray:
         """The count of each key, or 0 if it is not among them."""
-        if not len(self.keys) or not len(keys):
-            return np.zeros(len(keys), np.int64)
-        once = np.unique(keys)  # few and sorted, so that look-ups stay close together in memory
-        at = np.minimum(np.searchsorted(self.keys, once), len(self.keys) - 1)
-        return np.where(self.keys[at] == once, self.counts[at], 0)[np.searchsorted(once, keys)]
+        at = self.first[keys >> self.shift]
+        met = self.keys[at]
+        found = np.where(met == keys, self.counts[at], 0).astype(np.int64)
+        left = np.flatnonzero(met < keys)
+        at, keys = at[left], keys[left]
+        while len(left):
+            at = at + 1
+            met = self.keys[at]
+            hit, more = met == keys, met < keys
+            found[left[hit]] = self.counts[at[hit]]
+            left, at, keys = left[more], at[more], keys[more]
+        return found
 
 
 def most_frequent(spark_counts: DataFrame, key: str, most: int) -> KnownCounts:

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from statmart.llm.interpolated_lm import bucket_of, learned_mixture, score_texts
+from statmart.llm.interpolated_lm import KnownCounts, bucket_of, learned_mixture, score_texts
 
 BIG = (1 << 62) + 1
 
@@ -49,3 +49,15 @@ def test_no_texts(spark):
     assert score_texts(spark, empty).count() == 0
     untrained = spark.createDataFrame([(1, "a b", False)], empty.schema)
     assert [(r.n_tokens, r.n_known, r.train_tokens) for r in score_texts(spark, untrained).collect()] == [(3, 0, 0)]
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 3, 5000])
+def test_counts_are_found_by_hash_in_few_steps(size):
+    rng = np.random.default_rng(size)
+    keys = np.unique(np.concatenate([rng.integers(0, 1 << 64, size, np.uint64), np.array([0, 1, (1 << 64) - 1], np.uint64)[:size]]))
+    n = np.arange(1, len(keys) + 1) * (1 << 33)
+    known = KnownCounts(pd.DataFrame({"key": keys.view(np.int64), "n": n}).sample(frac=1, random_state=1), "key")
+    asked = np.concatenate([keys, keys + np.uint64(1), rng.integers(0, 1 << 64, 100, np.uint64), keys])
+    want = dict(zip(keys.tolist(), n.tolist()))
+    assert known.of(asked).tolist() == [want.get(k, 0) for k in asked.tolist()]
+    assert np.diff(known.first).max() <= 16
