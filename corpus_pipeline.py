@@ -10,7 +10,7 @@ from statmart.llm.mixing import mixed_amounts
 from statmart.llm.order_minhash import near_duplicates
 from statmart.llm.packing import pack_documents, piece_digests
 from statmart.llm.queries import END_ID, default_tokenizer
-from statmart.llm.shared_folder import written
+from statmart.llm.shared_folder import shorten_batches, written
 from statmart.llm.toxicity import score_toxicity, train_toxicity_model
 
 
@@ -95,6 +95,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents; each result is written to the shared folder and read again."""
+    shorten_batches(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), spark, f"pipeline-{name}")

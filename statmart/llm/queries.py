@@ -14,7 +14,7 @@ from statmart.llm.mixing import mixed_amounts
 from statmart.llm.order_minhash import near_duplicates
 from statmart.llm.packing import pack_documents, piece_digests
 from statmart.llm.quality_rules import STATISTICS, judge_quality, train_quality_model
-from statmart.llm.shared_folder import new_folder, written
+from statmart.llm.shared_folder import new_folder, shorten_batches, written
 from statmart.llm.token_records import read_token_records, with_global_start, write_token_records
 from statmart.llm.toxicity import score_toxicity, train_toxicity_model
 
@@ -45,6 +45,7 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a bigram model of nine tenths of them."""
+    shorten_batches(spark)
     scores = score_texts(spark, _documents(spark, folder).withColumn("train", _fold(10) != 0))
     return scores.select("doc_id", (_fold(10) == 0).alias("held_out"), *[c for c in scores.columns if c != "doc_id"])
 
