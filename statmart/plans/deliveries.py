@@ -41,7 +41,8 @@ def duplicate_deliveries(
 
     Downloads of one file with equal digests form a group; every member is compared with the
     group's earliest download only (never all pairs), confirmed row by row with an anti-join,
-    and reported with that earliest download as ``same_as``.
+    and reported with that earliest download as ``same_as``. There are few downloads, so those to
+    compare are sent to the tasks that read the rows, and only rows of these are shuffled.
     """
     ok = fetch_log.filter(is_ok()).select("fetch_id", "country", "file_name", "requested_at")
     rows = download_rows(population_lines, sector_rows, death_rows).join(ok.select("fetch_id"), "fetch_id", "left_semi")
@@ -58,8 +59,8 @@ def duplicate_deliveries(
     cand = d.join(first, group).filter(F.col("fetch_id") != F.col("same_as")).select(
         "fetch_id", "country", "file_name", "same_as", "rows"
     )
-    left = rows.join(cand.select("fetch_id", "same_as"), "fetch_id")
-    right = rows.withColumnRenamed("fetch_id", "same_as").join(cand.select("same_as").distinct(), "same_as", "left_semi")
+    left = rows.join(F.broadcast(cand.select("fetch_id", "same_as")), "fetch_id")
+    right = rows.withColumnRenamed("fetch_id", "same_as").join(F.broadcast(cand.select("same_as")), "same_as", "left_semi")
     mismatched = left.join(right, ["same_as", "line_no", "content"], "left_anti").select("fetch_id").distinct()
     confirmed = cand.join(mismatched, "fetch_id", "left_anti")
     return confirmed.select("fetch_id", "country", "file_name", "same_as", F.col("rows").cast("long").alias("rows"))
