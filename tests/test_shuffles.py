@@ -30,3 +30,21 @@ def test_only_rows_of_downloads_to_compare_are_shuffled(spark, tmp_path):
         assert [tuple(r) for r in found.collect()] == [(2, "XA", "pobmun2020.csv", 1, 3)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_partitioned_facts_are_written_where_they_are_read(spark, tmp_path):
+    rows = {
+        "fact_deaths": lambda c, y: (c, 1, y, "F", "001", 5),
+        "fact_economic_sector": lambda c, y: (c, 1, y, "Industry", 20.0),
+        "fact_population_municipality": lambda c, y: (c, 1, 1, y, 5, 2, 3),
+    }
+    tables = {}
+    for name, row in rows.items():
+        by_task = spark.sparkContext.parallelize([row(c, y) for c in ("XA", "XB") for y in (2019, 2020)], 2)
+        tables[name] = spark.createDataFrame(by_task, warehouse_schema(name))
+    out = history.partitioned_facts(spark, tables, Workspace(str(tmp_path)))
+    assert {tuple(r) for r in out.collect()} == {(n, c, y, 1) for n in wh.FACTS for c in ("XA", "XB") for y in (2019, 2020)}
+    for task, country in enumerate(("XA", "XB")):
+        for year in (2019, 2020):
+            files = glob.glob(f"{tmp_path}/**/fact_deaths/COUNTRY={country}/YEAR={year}/*.parquet", recursive=True)
+            assert [f.rsplit("/", 1)[1][:10] for f in files] == [f"part-0000{task}"]
