@@ -197,10 +197,11 @@ def population_trend(fact_population: DataFrame, min_years: int = 5, project_yea
     """Least-squares population trend per municipality and its projection for ``project_year``.
 
     Years are centred on 2000 to keep the sums well conditioned. ``r2`` is null for a constant series.
+    The few rows of a municipality are brought together before they are summed: they are smaller than the sums.
     """
     x, y = (F.col("YEAR") - 2000).cast("double"), F.col("POPULATION_TOTAL").cast("double")
     keys = ["COUNTRY", "CPRO", "MUN_NUMBER"]
-    fitted = fact_population.groupBy(*keys).agg(
+    fitted = fact_population.repartition(*keys).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("years"),
         F.regr_slope(y, x).alias("slope"),
         F.regr_intercept(y, x).alias("_at_2000"),

@@ -48,3 +48,12 @@ def test_partitioned_facts_are_written_where_they_are_read(spark, tmp_path):
         for year in (2019, 2020):
             files = glob.glob(f"{tmp_path}/**/fact_deaths/COUNTRY={country}/YEAR={year}/*.parquet", recursive=True)
             assert [f.rsplit("/", 1)[1][:10] for f in files] == [f"part-0000{task}"]
+
+
+def test_trend_shuffles_rows_instead_of_sums(spark):
+    fact = spark.createDataFrame([("XA", 1, 1, y, 2 * y, y, y) for y in range(2010, 2016)], history.FACT_POPULATION_SCHEMA)
+    trend = rp.population_trend(fact)
+    plan = _plan(trend)
+    assert plan.index("Exchange") > plan.rindex("partial_regr_slope")
+    row = trend.first()
+    assert (row.years, round(row.slope, 9), round(row.projection_2025, 6)) == (6, 2.0, 4050.0)
