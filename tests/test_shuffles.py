@@ -57,3 +57,8 @@ def test_trend_shuffles_rows_instead_of_sums(spark):
     assert plan.index("Exchange") > plan.rindex("partial_regr_slope")
     row = trend.first()
     assert (row.years, round(row.slope, 9), round(row.projection_2025, 6)) == (6, 2.0, 4050.0)
+
+
+def test_revisions_are_shuffled_once(spark):
+    merged = history.combine_latest(spark.createDataFrame([], history.MERGED_SCHEMA))
+    assert _plan(merged).count("Exchange ") == 1
