@@ -156,11 +156,18 @@ def telling_terms(texts: list[str], labels: np.ndarray, least: float = 25.0) ->
             texts_met.append(text[once])
     if not terms_met:
         return np.zeros(0, np.uint64)
-    terms, number, n = np.unique(np.concatenate(terms_met), return_inverse=True, return_counts=True)
-    bad = np.bincount(number, labels[np.concatenate(texts_met)].astype(float), len(terms))
-    total, share = len(texts), labels.mean()
-    spread = n * share * (1 - share) * (1 - n / total)
-    return terms[(n >= 5) & (bad > 3 * n * share) & ((bad - n * share) ** 2 >= least * np.maximum(spread, 1e-9)) & (spread > 0)]
+    terms, text = np.concatenate(terms_met), np.concatenate(texts_met)
+    terms_met.clear()
+    texts_met.clear()
+    part, total, share = terms >> np.uint64(60), len(texts), labels.mean()
+    telling = []
+    for i in range(16):  # by leading bits, since counting sorts copies of all that it is given
+        mine = part == i
+        found, number, n = np.unique(terms[mine], return_inverse=True, return_counts=True)
+        bad = np.bincount(number, labels[text[mine]].astype(float), len(found))
+        spread = n * share * (1 - share) * (1 - n / total)
+        telling.append(found[(n >= 5) & (bad > 3 * n * share) & ((bad - n * share) ** 2 >= least * np.maximum(spread, 1e-9)) & (spread > 0)])
+    return np.concatenate(telling)
 
 
 def train_toxicity_model(labels: DataFrame, docs: DataFrame, most: int = 8000) -> ToxicityModel:
